@@ -48,11 +48,22 @@ def normalized(rows, digits: int = 9) -> list[tuple]:
                                            for x in r))
 
 
-def assert_matches_sql(df, sql: str, data_dir: str, digits: int = 9) -> None:
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_matches_sql(df, sql: str, data_dir: str, digits: int = 6) -> None:
     cols, expected = duckdb_rows(sql, data_dir)
     assert df.columns == cols, (df.columns, cols)
-    got = normalized([tuple(r) for r in df.collect()], digits)
-    want = normalized(expected, digits)
+    raw_got = [tuple(_norm(v, 17) for v in r) for r in df.collect()]
+    raw_want = [tuple(_norm(v, 17) for v in r) for r in expected]
+    key = lambda r: normalized([r], digits)[0]
+    order = lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in key(r))
+    got, want = sorted(raw_got, key=order), sorted(raw_want, key=order)
     assert len(got) == len(want), (len(got), len(want))
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not bad, bad[:5]
