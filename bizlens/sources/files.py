@@ -37,3 +37,35 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     """Materialize ``df`` as a Parquet table and read it back, cutting lineage."""
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def append_once(spark: SparkSession, df: DataFrame, table_path: str, key: str,
+                batch: str) -> DataFrame:
+    """Append the rows of ``df`` whose ``key`` the table does not hold yet, as
+    partition ``batch=<batch>``; returns the rows written.
+
+    Rerunning the same batch rewrites only its own partition (dynamic
+    partition overwrite) and compares against the other batches, so a run
+    that stopped half-way and is started again neither loses nor repeats rows.
+    """
+    from pyspark.sql import functions as F
+
+    held = read_if_exists(spark, table_path)
+    new = df
+    if held is not None:
+        new = df.join(held.where(F.col("batch") != batch).select(key), key, "left_anti").checkpoint()
+    new.withColumn("batch", F.lit(batch)).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table_path)
+    return spark.read.parquet(table_path).where(F.col("batch") == batch).drop("batch")
