@@ -151,21 +151,20 @@ def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
     """Per group over non-null values: n, interpolated quartiles, whiskers at
     the furthest values within 1.5·IQR of the box, and the outlier count."""
     x = F.col(value).cast("double")
-    vals = df.select(key, x.alias("v")).where(F.col("v").isNotNull())
-    q = vals.groupBy(key).agg(F.count("*").alias("n"),
-                              F.percentile("v", [0.25, 0.5, 0.75]).alias("q"))
-    q = q.select(key, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3"))
+    vals = df.select(F.col(key).alias("_k"), x.alias("v")).where(F.col("v").isNotNull())
+    q = vals.groupBy("_k").agg(F.count("*").alias("n"),
+                               F.percentile("v", [0.25, 0.5, 0.75]).alias("q"))
+    q = q.select(F.col("_k").alias("_qk"), "n", F.col("q")[0].alias("q1"),
+                 F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     lo_f = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi_f = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    joined = vals.join(q.select(key, "q1", "q3"), vals[key].eqNullSafe(q[key])) \
-        .select(vals[key].alias(key), "v", lo_f.alias("lo_f"), hi_f.alias("hi_f"))
-    w = joined.groupBy(key).agg(
-        F.min(F.when(F.col("v") >= F.col("lo_f"), F.col("v"))).alias("whisker_lo"),
-        F.max(F.when(F.col("v") <= F.col("hi_f"), F.col("v"))).alias("whisker_hi"),
-        F.count_if((F.col("v") < F.col("lo_f")) | (F.col("v") > F.col("hi_f"))).alias("outliers"))
-    return q.join(w, q[key].eqNullSafe(w[key])).select(
-        q[key].alias(key), "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "outliers")
+    joined = vals.join(q, vals["_k"].eqNullSafe(q["_qk"]))
+    out = joined.groupBy("_qk", "n", "q1", "median", "q3").agg(
+        F.min(F.when(F.col("v") >= lo_f, F.col("v"))).alias("whisker_lo"),
+        F.max(F.when(F.col("v") <= hi_f, F.col("v"))).alias("whisker_hi"),
+        F.count_if((F.col("v") < lo_f) | (F.col("v") > hi_f)).alias("outliers"))
+    return out.select(F.col("_qk").alias(key), "n", "q1", "median", "q3", "whisker_lo",
+                      "whisker_hi", "outliers")
 
 
 def iqr_fences(df: DataFrame, col: str, k: float = 1.5) -> tuple[float | None, float | None]:
