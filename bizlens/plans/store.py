@@ -137,6 +137,68 @@ def member_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.datediff(latest, F.col("last.date")).alias("days_since"))
 
 
+def regular_members_with_kids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest passing regular sign-up with a child's age per folded name."""
+    checked = rules.signup_checks(read_table(spark, data_dir, "store_signups"))
+    ok = checked.where(F.col("_reason").isNull() & (rules.fold("usertype") == "regular")
+                       & F.col("Kid_Age").isNotNull())
+    return ok.groupBy(F.col("_name").alias("userid")).agg(
+        F.max_by("Kid_Age", F.struct("signup_time", "signup_id")).alias("kid_age"))
+
+
+def member_kid_clusters(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Three clusters of regular members by standardized child age and total
+    catalog spend, numbered by ascending centre age, then spend."""
+    from bizlens.operators import clustering
+    kids = regular_members_with_kids(spark, data_dir)
+    spend = _baskets(spark, data_dir).groupBy(F.col("user").alias("userid")).agg(
+        F.sum("subtotal").alias("spend"))
+    data = kids.join(spend, "userid", "left").select(
+        "userid", F.col("kid_age").cast("double").alias("kid_age"),
+        F.coalesce(F.col("spend"), F.lit(0)).cast("double").alias("spend"))
+    stats = data.agg(F.avg("kid_age").alias("ma"), F.stddev_pop("kid_age").alias("sa"),
+                     F.avg("spend").alias("ms"), F.stddev_pop("spend").alias("ss")).first()
+
+    def z(c: str, m, s):
+        return (F.col(c) - F.lit(m)) / F.lit(s) if s else F.lit(0.0)
+
+    scaled = data.select("userid", z("kid_age", stats["ma"], stats["sa"]).alias("age_z"),
+                         z("spend", stats["ms"], stats["ss"]).alias("spend_z")).checkpoint()
+    clustered, centres = clustering.lloyd_kmeans(scaled, ["age_z", "spend_z"], k)
+    clustered, _ = clustering.renumber(clustered, centres)
+    return clustered.select("userid", F.col("cluster").cast("int"))
+
+
+def store_request_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the shop front end over a batch: register members, price purchases
+    into the ledger, decide returns and route chat messages. Writes each
+    table and returns one row per request with its kind, outcome and amount."""
+    out_dir = out_dir or run_dir(spark, "store_request_batch")
+    member_registry(spark, data_dir, f"{out_dir}/registry")
+    ledger, rejected = ledger_and_rejects(spark, data_dir)
+    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_purchases")
+    append_once(spark, ledger.select(*LEDGER_COLUMNS), f"{out_dir}/ledger", "request_id", "batch")
+    returns = return_decisions(spark, data_dir)
+    returns.write.mode("overwrite").parquet(f"{out_dir}/returns")
+    chats = chat_routing(spark, data_dir)
+    chats.write.mode("overwrite").parquet(f"{out_dir}/chat_intents")
+    led = spark.read.parquet(f"{out_dir}/ledger")
+    rej = spark.read.parquet(f"{out_dir}/rejected_purchases")
+    ret = spark.read.parquet(f"{out_dir}/returns")
+    cht = spark.read.parquet(f"{out_dir}/chat_intents")
+    outcomes = (led.select("request_id", F.lit("purchase").alias("kind"), F.lit("priced").alias("outcome"),
+                           "amount")
+                .unionByName(rej.select("request_id", F.lit("purchase").alias("kind"),
+                                        F.col("reason").alias("outcome"),
+                                        F.lit(None).cast("decimal(18,2)").alias("amount")))
+                .unionByName(ret.select("request_id", F.lit("return").alias("kind"), "outcome",
+                                        F.col("fee").alias("amount")))
+                .unionByName(cht.select("request_id", F.lit("chat").alias("kind"),
+                                        F.col("intent").alias("outcome"),
+                                        F.lit(None).cast("decimal(18,2)").alias("amount"))))
+    return outcomes
+
+
 # ---------------------------------------------------------------- reference SQL
 
 DEDUPED_REQUESTS_SQL = "(SELECT DISTINCT * FROM store_requests)"

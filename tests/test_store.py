@@ -69,3 +69,32 @@ def test_return_rules_example(spark):
     assert got[10] == ("refund", None)
     assert got[11][0] == "refund_fee" and str(got[11][1]) == "40.00"
     assert got[12] == ("no_orders", None)
+
+
+def test_kid_clusters_are_a_fixed_point(spark, sf001):
+    import numpy as np
+    got = store.member_kid_clusters(spark, sf001).collect()
+    _, kids = duckdb_rows(
+        "WITH s AS (SELECT *, lower(trim(userid)) AS name, lower(trim(Kid_Gender)) AS g FROM store_signups "
+        "WHERE lower(trim(usertype)) = 'regular' AND Kid_Age IS NOT NULL AND g IN ('male', 'female', 'other')) "
+        "SELECT name, arg_max(Kid_Age, (signup_time, signup_id)) FROM s GROUP BY name", sf001)
+    _, spend = duckdb_rows(f"WITH {store.BASKETS_SQL} SELECT usr, sum(subtotal) FROM baskets GROUP BY usr", sf001)
+    spend = {u: float(v) for u, v in spend}
+    names = sorted(k for k, _ in kids)
+    age = np.array([dict(kids)[n] for n in names], dtype=float)
+    sp = np.array([spend.get(n, 0.0) for n in names])
+    x = np.column_stack([(age - age.mean()) / age.std(), (sp - sp.mean()) / sp.std()])
+    cl = {r["userid"]: r["cluster"] for r in got}
+    assert set(cl) == set(names)
+    lab = np.array([cl[n] for n in names])
+    centres = np.array([x[lab == j].mean(axis=0) for j in range(3)])
+    d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    assert (np.argmin(d, axis=1) == lab).all()
+    assert list(np.argsort(centres[:, 0], kind="stable")) == [0, 1, 2]
+
+
+def test_request_batch_covers_every_request(spark, sf001):
+    out = store.store_request_batch(spark, sf001).collect()
+    _, n = duckdb_rows("SELECT count(DISTINCT request_id) FROM store_requests", sf001)
+    assert len(out) == n[0][0]
+    assert len({r["request_id"] for r in out}) == len(out)
