@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bizlens.operators.quantiles import exact_median
+from bizlens.operators.quantiles import exact_medians
 
 SUM_MONEY = "decimal(28,2)"
 
@@ -170,7 +170,7 @@ def customer_value_table(lines: DataFrame, user: str = "user_id", order: str = "
         F.max(date).alias("last_date"),
         F.count_distinct(order).alias("frequency"),
         money_sum(amount).alias("monetary"))
-    latest = lines.select(F.max(date)).scalar()
+    latest = per_user.select(F.max("last_date")).scalar()
     return per_user.select(
         user, "last_date", F.datediff(latest, F.col("last_date")).alias("recency_days"),
         "frequency", "monetary")
@@ -180,10 +180,10 @@ def with_value_segments(users: DataFrame, f_col: str = "frequency",
                         m_col: str = "monetary", f_cut: float | None = None,
                         m_cut: float | None = None) -> DataFrame:
     """Attach the value segment; cutoffs default to the exact medians."""
-    if f_cut is None:
-        f_cut = exact_median(users, f_col)
-    if m_cut is None:
-        m_cut = exact_median(users, m_col)
+    if f_cut is None or m_cut is None:
+        medians = exact_medians(users, [f_col, m_col])
+        f_cut = medians[f_col] if f_cut is None else f_cut
+        m_cut = medians[m_col] if m_cut is None else m_cut
     return users.withColumn(
         "segment", value_segment(F.col(f_col), F.col(m_col).cast("double"), f_cut, m_cut))
 
@@ -198,13 +198,20 @@ def segment_counts(segmented: DataFrame) -> DataFrame:
 
 def top_spenders(lines: DataFrame, key: str, amount: str = "price", k: int = 10,
                  drop_null_key: bool = False) -> DataFrame:
-    """Top k keys by spend (ties by key), each with its share of all spend and
-    the running share. The total counts every line, null keys included."""
-    per_key = lines.groupBy(key).agg(money_sum(amount).alias("spend"))
-    total = per_key.select(F.sum("spend").cast("double")).scalar()
-    ranked = per_key.where(F.col(key).isNotNull()) if drop_null_key else per_key
-    top = ranked.orderBy(F.col("spend").desc(), F.col(key).asc()).limit(k)
-    w = Window.orderBy(F.col("spend").desc(), F.col(key).asc())
-    return top.select(
-        F.row_number().over(w).alias("rank"), key, "spend",
-        F.try_divide(F.col("spend").cast("double"), total).alias("share"))
+    """Top k keys by spend (ties by key), each with its share of all spend.
+    The total counts every line, null keys included.
+
+    Key totals and the grand total come from one grouping-sets pass; the
+    grand-total row is ordered first, so after the top-(k+1) cut the share
+    is a window over at most k + 1 rows."""
+    g = lines.groupingSets([[key], []], key).agg(
+        money_sum(amount).alias("spend"), F.grouping(key).alias("_all"))
+    if drop_null_key:
+        g = g.where((F.col("_all") == 1) | F.col(key).isNotNull())
+    order = [F.col("_all").desc(), F.col("spend").desc(), F.col(key).asc()]
+    top = g.orderBy(*order).limit(k + 1)
+    total = F.max(F.when(F.col("_all") == 1, F.col("spend"))).over(Window.partitionBy())
+    ranked = top.select("*", (F.row_number().over(Window.orderBy(*order)) - 1).alias("rank"),
+                        total.cast("double").alias("_total"))
+    return ranked.where(F.col("_all") == 0).select(
+        "rank", key, "spend", F.try_divide(F.col("spend").cast("double"), F.col("_total")).alias("share"))

@@ -24,8 +24,12 @@ LINE_COLUMNS = ["order_id", "product_id", "category_id", "category_code", "brand
 
 def parse_order_lines(raw: DataFrame) -> DataFrame:
     """Distinct raw lines with ``event_ts`` (UTC instant, NULL if unparseable)
-    and ``event_date`` (its UTC calendar date)."""
-    distinct = raw.dropDuplicates()
+    and ``event_date`` (its UTC calendar date).
+
+    Exact repeats share their order id, so the lines are hash-partitioned by
+    order id once: the deduplication runs inside those partitions and the
+    later per-order aggregation reuses them without another shuffle."""
+    distinct = raw.repartition("order_id").dropDuplicates()
     ts = parse_utc_text("event_time")
     return distinct.select("*", ts.alias("event_ts"),
                            utc_date_of_text("event_time", ts).alias("event_date"))
@@ -140,10 +144,11 @@ def region_sex_revenue_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lower(F.trim("local")).alias("region"), F.lower(F.trim("sex")).alias("sex"),
         "price", "user_id")
     groups = lines.groupBy("region", "sex").agg(
-        cu.money_sum("price").alias("revenue"), F.count_distinct("user_id").alias("buyers"))
-    total = groups.select(F.sum("revenue").cast("double")).scalar()
+        cu.money_sum("price").alias("revenue"), F.count_distinct("user_id").alias("buyers")) \
+        .checkpoint()
+    total = groups.select(F.sum("revenue").cast("double")).first()[0]
     return groups.select("region", "sex", "revenue", "buyers",
-                         F.try_divide(F.col("revenue").cast("double"), total).alias("share"))
+                         F.try_divide(F.col("revenue").cast("double"), F.lit(total)).alias("share"))
 
 
 def approx_monthly_buyers(spark: SparkSession, data_dir: str,
