@@ -90,7 +90,8 @@ def lifecycle_states(lines: DataFrame, month: Column, user: str = "user_id",
     and the states come from a window on the same user partitioning."""
     um = lines.select(F.col(user).alias("u"), month.alias("m"), F.col(amount).alias("a")) \
         .groupBy("u", "m").agg(money_sum("a").alias("spend"))
-    lo, hi = um.select(F.min("m")).scalar(), um.select(F.max("m")).scalar()
+    span = lines.select(month.alias("m")).agg(F.min("m").alias("lo"), F.max("m").alias("hi")).first()
+    lo, hi = F.lit(span["lo"]), F.lit(span["hi"])
     per_user = um.groupBy("u").agg(
         F.map_from_entries(F.collect_list(F.struct("m", "spend"))).alias("by_month"))
     spine = per_user.select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bizlens.functions.dates import month_start, parse_utc_text, utc_date_of_text
 from bizlens.operators import customers as cu
 from bizlens.session import run_dir
+from bizlens.sources.files import read_if_exists
 from bizlens.sources.tables import read_table
 
 LINE_COLUMNS = ["order_id", "product_id", "category_id", "category_code", "brand", "price",
@@ -177,20 +178,24 @@ def order_segment_report(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """The full order report: quarantine unparseable lines, write the clean
     line table, tier contribution, monthly tier KPIs, monthly lifecycle counts
-    and the per-user RFM table; return users per value segment."""
+    and the per-user RFM table; return users per value segment.
+
+    Distinct lines are parsed once and written partitioned by validity, so
+    the clean table and the quarantine come from a single scan; orders with
+    their tiers are written once and feed both tier reports."""
     out_dir = out_dir or run_dir(spark, "order_segment_report")
     raw = read_table(spark, data_dir, "shop_orders")
-    parsed = parse_order_lines(raw)
-    quarantine = parsed.where(F.col("event_ts").isNull()).drop("event_ts", "event_date")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    bad = spark.read.parquet(f"{out_dir}/quarantine").count()
+    parsed = parse_order_lines(raw).withColumn(
+        "part", F.when(F.col("event_ts").isNotNull(), "clean").otherwise("quarantine"))
+    parsed.write.mode("overwrite").partitionBy("part").parquet(f"{out_dir}/lines")
+    quarantine = read_if_exists(spark, f"{out_dir}/lines/part=quarantine")
+    bad = quarantine.count() if quarantine is not None else 0
     spark.createDataFrame([(bad,)], "quarantined_lines long") \
         .write.mode("overwrite").parquet(f"{out_dir}/quarantine_count")
-    parsed.where(F.col("event_ts").isNotNull()).drop("event_time") \
-        .write.mode("overwrite").parquet(f"{out_dir}/clean")
-    lines = spark.read.parquet(f"{out_dir}/clean")
+    lines = spark.read.parquet(f"{out_dir}/lines/part=clean").drop("event_time")
 
-    tiered = _tiered_orders(lines)
+    _tiered_orders(lines).write.mode("overwrite").parquet(f"{out_dir}/orders")
+    tiered = spark.read.parquet(f"{out_dir}/orders")
     cu.tier_contribution(tiered).write.mode("overwrite").parquet(f"{out_dir}/tier_contribution")
     cu.period_kpis(tiered, month_start(F.col("order_date"))) \
         .write.mode("overwrite").parquet(f"{out_dir}/monthly_tier_kpis")
