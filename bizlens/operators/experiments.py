@@ -39,8 +39,10 @@ def covariate_balance(visits: DataFrame, arm: str, covariates: list[str],
     long = visits.select(arm, F.expr(f"stack({len(covariates)}, {body}) as (covariate, level)"))
     counts = long.groupBy("covariate", "level").agg(
         F.count_if(F.col(arm) == control).alias("c"), F.count_if(F.col(arm) == treated).alias("t"))
-    n_control = visits.where(F.col(arm) == control).select(F.count("*")).scalar()
-    n_treated = visits.where(F.col(arm) == treated).select(F.count("*")).scalar()
+    counts = counts.checkpoint()
+    totals = counts.where(F.col("covariate") == covariates[0]).agg(
+        F.sum("c").alias("c"), F.sum("t").alias("t")).first()
+    n_control, n_treated = F.lit(totals["c"]), F.lit(totals["t"])
     return counts.select(
         "covariate", "level",
         F.try_divide(F.col("c").cast("double"), n_control).alias("control_share"),

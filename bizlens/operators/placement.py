@@ -79,15 +79,18 @@ def shortlist(products: DataFrame, limits: dict[str, int] = SHORTLIST_LIMITS) ->
         F.col("vip").desc(), F.col("revenue").desc_nulls_last(), F.col("new").desc(),
         F.col("style_fabric_color"))
     ranked = p.withColumn("class_rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("class_rank") <= limit)
+    # The literal bound lets Spark keep only the top rows per class before the shuffle.
+    return ranked.where(F.col("class_rank") <= max(limits.values())).where(F.col("class_rank") <= limit)
 
 
 def stand_in_plan(products: DataFrame) -> DataFrame:
     """Each store's products in name order fill slots 0, 1, 2, … (no discounts)."""
     p = distinct_products(products)
     w = Window.partitionBy("store_id").orderBy("style_fabric_color")
-    return p.select("store_id", "style_fabric_color", (F.row_number().over(w) - 1).cast("int").alias("slot")) \
-        .where(F.col("slot") < N_SLOTS).withColumn("discounted", F.lit(False))
+    first = p.select("store_id", "style_fabric_color", F.row_number().over(w).alias("_n")) \
+        .where(F.col("_n") <= N_SLOTS)
+    return first.select("store_id", "style_fabric_color", (F.col("_n") - 1).cast("int").alias("slot"),
+                        F.lit(False).alias("discounted"))
 
 
 def audit_plans(plans: DataFrame, products: DataFrame, plan_key: list[str]) -> DataFrame:

@@ -26,18 +26,21 @@ def _stack(pairs: list[tuple[str, str]], names: tuple[str, ...]) -> Column:
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample std, min, linearly interpolated quartiles and max
-    of each column, all as double, one row per column."""
+    of each column, all as double, one row per column. Moments come from one
+    aggregation; quartiles are exact without gathering any column whole."""
+    from bizlens.operators.quantiles import exact_quantiles_multi
     aggs = []
     for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
+        x = F.col(_q(c)).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
-                 F.stddev_samp(x).alias(f"sd{i}"), F.min(x).alias(f"min{i}"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.max(x).alias(f"max{i}")]
-    wide = df.agg(*aggs)
-    pairs = [(f"'{c}'", f"n{i}, mean{i}, sd{i}, min{i}, q{i}[0], q{i}[1], q{i}[2], max{i}")
-             for i, c in enumerate(cols)]
-    return wide.select(_stack(pairs, ("column", "count", "mean", "std", "min", "q1", "median",
-                                      "q3", "max")))
+                 F.stddev_samp(x).alias(f"sd{i}"), F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
+    wide = df.agg(*aggs).first()
+    quart = exact_quantiles_multi(df, cols, [0.25, 0.5, 0.75])
+    rows = [(c, wide[f"n{i}"], wide[f"mean{i}"], wide[f"sd{i}"], wide[f"min{i}"], *quart[c],
+             wide[f"max{i}"]) for i, c in enumerate(cols)]
+    return df.sparkSession.createDataFrame(
+        rows, "column string, count bigint, mean double, std double, min double, q1 double, "
+              "median double, q3 double, max double")
 
 
 def null_profile(df: DataFrame, table: str) -> DataFrame:
@@ -56,8 +59,11 @@ def equal_width_histogram(values: DataFrame, series: str, bins: int = 50) -> Dat
     max, last bin closed; a constant series puts every value in bin 1. Empty
     bins are kept. Output: series, bin, bin_lo, bin_hi, rows."""
     v = values.select(F.col("value").cast("double").alias("v")).where(F.col("v").isNotNull())
-    lo = v.select(F.min("v")).scalar()
-    hi = v.select(F.max("v")).scalar()
+    span = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    if span["lo"] is None:
+        return values.sparkSession.createDataFrame(
+            [], "series string, bin int, bin_lo double, bin_hi double, rows bigint")
+    lo, hi = F.lit(span["lo"]), F.lit(span["hi"])
     w = (hi - lo) / F.lit(float(bins))
     b = F.when(hi == lo, F.lit(1)).otherwise(
         F.least(F.floor((F.col("v") - lo) / w) + 1, F.lit(bins))).cast("int")
@@ -67,8 +73,7 @@ def equal_width_histogram(values: DataFrame, series: str, bins: int = 50) -> Dat
     return out.select(F.lit(series).alias("series"), "bin",
                       (lo + (F.col("bin") - 1) * w).alias("bin_lo"),
                       (lo + F.col("bin") * w).alias("bin_hi"),
-                      F.coalesce("rows", F.lit(0)).alias("rows")) \
-        .where(lo.isNotNull())
+                      F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
 def crosstab_long(df: DataFrame, row: str, col: str, count_name: str = "n",

@@ -93,20 +93,24 @@ def decode_choice(answer: Column, labels: dict[str, str]) -> Column:
 
 # ---------------------------------------------------------------- purchases
 
+MAX_BROADCAST_CATALOG = 1_000_000
+
 
 def basket_totals(purchases: DataFrame, catalog: DataFrame, request: str = "request_id",
                   products: str = "products") -> DataFrame:
     """Price each basket from the catalog by exact item name. Known items keep
     entry order and repeats; unknown non-empty names are counted.
 
-    The catalog is a fixed dimension, so it is broadcast after checking its
-    size; items are exploded with their position and re-gathered per request,
+    The catalog is a dimension: it is broadcast when its row count is
+    within ``MAX_BROADCAST_CATALOG`` and shuffled otherwise; items are exploded with their position and re-gathered per request,
     which is bounded by the basket's own length."""
     items = purchases.select(
         request, F.posexplode(F.split(F.col(products), ",")).alias("pos", "raw"))
     items = items.select(request, "pos", F.trim("raw").alias("item"))
-    priced = items.join(F.broadcast(catalog.select(F.col("ITEM").alias("item"), "PRICE")),
-                        "item", "left")
+    prices = catalog.select(F.col("ITEM").alias("item"), "PRICE")
+    if prices.count() <= MAX_BROADCAST_CATALOG:
+        prices = F.broadcast(prices)
+    priced = items.join(prices, "item", "left")
     per = priced.groupBy(request).agg(
         F.array_sort(F.collect_list(F.when(F.col("PRICE").isNotNull(),
                                            F.struct("pos", "item")))).alias("_known"),
