@@ -105,3 +105,14 @@ def test_shap_adds_up(spark):
     pred = model.transform(df).select("id", vector_to_array("probability")[1].alias("p"))
     for r in attr.join(pred, "id").collect():
         assert r["s"] + r["base"] == pytest.approx(r["p"], abs=1e-9)
+
+
+def test_application_classifier_scores_every_test_posting(spark, sf001, tmp_path):
+    from bizlens.functions.hashing import is_test_by_hash
+    from bizlens.plans import postings as po
+    out = pm.job_application_classifier(spark, sf001, str(tmp_path)).collect()
+    first = po.first_per_job(spark, sf001).where(is_test_by_hash("job_ID", 0.2))
+    assert {r["job_ID"] for r in out} == {r["job_ID"] for r in first.select("job_ID").collect()}
+    assert all(0.0 <= r["probability"] <= 1.0 and r["prediction"] == int(r["probability"] >= 0.3)
+               for r in out)
+    assert spark.read.parquet(f"{tmp_path}/importances").count() > len(pm.FEATURES)
