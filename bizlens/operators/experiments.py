@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizlens.functions.stats import t_two_sided_p
+from bizlens.session import materialize
 
 
 def _q(name: str) -> str:
@@ -39,7 +40,7 @@ def covariate_balance(visits: DataFrame, arm: str, covariates: list[str],
     long = visits.select(arm, F.expr(f"stack({len(covariates)}, {body}) as (covariate, level)"))
     counts = long.groupBy("covariate", "level").agg(
         F.count_if(F.col(arm) == control).alias("c"), F.count_if(F.col(arm) == treated).alias("t"))
-    counts = counts.checkpoint()
+    counts = counts.transform(materialize)
     totals = counts.where(F.col("covariate") == covariates[0]).agg(
         F.sum("c").alias("c"), F.sum("t").alias("t")).first()
     n_control, n_treated = F.lit(totals["c"]), F.lit(totals["t"])

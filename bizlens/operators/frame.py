@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizlens.operators.quantiles import exact_quantiles
+from bizlens.session import materialize
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                  T.DecimalType)
@@ -108,14 +109,14 @@ def iqr_flags(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
 def value_counts(df: DataFrame, col: str, keep_nulls: bool = False) -> DataFrame:
     """Rows and percentage per value (NULL counted only with ``keep_nulls``)."""
     base = df if keep_nulls else df.where(F.col(_q(col)).isNotNull())
-    counts = base.groupBy(_q(col)).agg(F.count("*").alias("n")).checkpoint()
+    counts = base.groupBy(_q(col)).agg(F.count("*").alias("n")).transform(materialize)
     total = counts.select(F.sum("n")).first()[0] or 0
     return counts.withColumn("percent", F.try_divide(100.0 * F.col("n"), F.lit(total)))
 
 
 def share_of_total(df: DataFrame, key: str, measure: str) -> DataFrame:
     """Each group's sum of ``measure`` and its share of the grand total."""
-    g = df.groupBy(_q(key)).agg(F.sum(_q(measure)).alias("total")).checkpoint()
+    g = df.groupBy(_q(key)).agg(F.sum(_q(measure)).alias("total")).transform(materialize)
     grand = g.select(F.sum("total").cast("double")).first()[0]
     return g.withColumn("share", F.try_divide(F.col("total").cast("double"), F.lit(grand)))
 

@@ -20,7 +20,7 @@ from bizlens.functions.stats import t_two_sided_p
 from bizlens.operators import linear, profile
 from bizlens.operators.quantiles import exact_quantiles
 from bizlens.operators.windows import prior_stats
-from bizlens.session import run_dir
+from bizlens.session import materialize, run_dir
 from bizlens.sources.tables import read_table
 
 DEFAULT_PRIOR_MEAN = 6.0
@@ -132,7 +132,7 @@ def film_glm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian linear model of score on news, popularity, duration and
     genres after outlier removal: estimates, standard errors, t and p values,
     residual deviance and AIC."""
-    rows = model_rows(_films(spark, data_dir)).checkpoint()
+    rows = model_rows(_films(spark, data_dir)).transform(materialize)
     fit = linear.fit_ols(rows, _features(), F.col("imdb_score"))
     k = len(fit.kept) + 1
     aic = fit.n * math.log(2 * math.pi * fit.rss / fit.n) + fit.n + 2 * (k + 1) if fit.n else None
@@ -161,7 +161,7 @@ def cross_validate(spark: SparkSession, rows: DataFrame, k: int = 10) -> DataFra
 
 def film_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold cross-validated squared error per fold and overall."""
-    return cross_validate(spark, model_rows(_films(spark, data_dir)).checkpoint())
+    return cross_validate(spark, model_rows(_films(spark, data_dir)).transform(materialize))
 
 
 def duration_poly_basis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +187,7 @@ def film_residual_outliers(spark: SparkSession, data_dir: str, top: int = 10,
                            alpha: float = 0.05) -> DataFrame:
     """Externally studentized residuals with Bonferroni p-values: up to ten
     largest |rstudent| below the significance level, else the single top row."""
-    rows = model_rows(_films(spark, data_dir)).checkpoint()
+    rows = model_rows(_films(spark, data_dir)).transform(materialize)
     feats = _features()
     fit = linear.fit_ols(rows, feats, F.col("imdb_score"))
     p = len(fit.kept) + 1
@@ -266,7 +266,7 @@ def film_score_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     and ten-fold error, and score the films that have no score yet."""
     out_dir = out_dir or run_dir(spark, "film_score_model")
     films = _films(spark, data_dir)
-    rows = model_rows(films).checkpoint()
+    rows = model_rows(films).transform(materialize)
     fit = linear.fit_ols(rows, _features(), F.col("imdb_score"))
     spark.createDataFrame(fit.table(), "term string, estimate double, std_error double, "
                                        "t_value double, p_value double") \

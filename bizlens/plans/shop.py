@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.dates import month_start, parse_utc_text, utc_date_of_text
 from bizlens.operators import customers as cu
-from bizlens.session import run_dir
+from bizlens.session import materialize, run_dir
 from bizlens.sources.files import read_if_exists
 from bizlens.sources.tables import read_table
 
@@ -118,7 +118,7 @@ def second_purchase_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer recency, frequency, monetary value and value segment."""
-    users = cu.customer_value_table(_clean(spark, data_dir)).checkpoint()
+    users = cu.customer_value_table(_clean(spark, data_dir)).transform(materialize)
     return cu.with_value_segments(users).select(
         "user_id", "last_date", "recency_days", "frequency", "monetary", "segment")
 
@@ -146,7 +146,7 @@ def region_sex_revenue_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         "price", "user_id")
     groups = lines.groupBy("region", "sex").agg(
         cu.money_sum("price").alias("revenue"), F.count_distinct("user_id").alias("buyers")) \
-        .checkpoint()
+        .transform(materialize)
     total = groups.select(F.sum("revenue").cast("double")).first()[0]
     return groups.select("region", "sex", "revenue", "buyers",
                          F.try_divide(F.col("revenue").cast("double"), F.lit(total)).alias("share"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.dates import month_name
 from bizlens.operators import rules
-from bizlens.session import run_dir
+from bizlens.session import materialize, run_dir
 from bizlens.sources.files import append_once
 from bizlens.sources.tables import read_table
 
@@ -163,7 +163,7 @@ def member_kid_clusters(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
         return (F.col(c) - F.lit(m)) / F.lit(s) if s else F.lit(0.0)
 
     scaled = data.select("userid", z("kid_age", stats["ma"], stats["sa"]).alias("age_z"),
-                         z("spend", stats["ms"], stats["ss"]).alias("spend_z")).checkpoint()
+                         z("spend", stats["ms"], stats["ss"]).alias("spend_z")).transform(materialize)
     clustered, centres = clustering.lloyd_kmeans(scaled, ["age_z", "spend_z"], k)
     clustered, _ = clustering.renumber(clustered, centres)
     return clustered.select("userid", F.col("cluster").cast("int"))

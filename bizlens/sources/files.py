@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from bizlens.session import materialize
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -65,7 +66,7 @@ def append_once(spark: SparkSession, df: DataFrame, table_path: str, key: str,
     held = read_if_exists(spark, table_path)
     new = df
     if held is not None:
-        new = df.join(held.where(F.col("batch") != batch).select(key), key, "left_anti").checkpoint()
+        new = df.join(held.where(F.col("batch") != batch).select(key), key, "left_anti").transform(materialize)
     new.withColumn("batch", F.lit(batch)).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table_path)
     return spark.read.parquet(table_path).where(F.col("batch") == batch).drop("batch")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import parse_utc_text, utc_date_of_text
-from bizlens.session import run_dir
+from bizlens.session import materialize, run_dir
 from bizlens.sources.files import read_if_exists
 from bizlens.streaming.common import run_until_caught_up, table_stream
 
@@ -39,7 +39,7 @@ def run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     def update(batch: DataFrame, epoch: int) -> None:
         ts = parse_utc_text("event_time")
         parsed = batch.select("*", ts.alias("event_ts"),
-                              utc_date_of_text("event_time", ts).alias("date")).checkpoint()
+                              utc_date_of_text("event_time", ts).alias("date")).transform(materialize)
         parsed.where(F.col("event_ts").isNull()).drop("event_ts", "date") \
             .withColumn("version", F.lit(epoch)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(quarantine_path)
@@ -51,7 +51,7 @@ def run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
             new_pairs = pairs.join(seen, ["date", "order_id"], "left_anti")
         else:
             new_pairs = pairs
-        new_pairs = new_pairs.checkpoint()
+        new_pairs = new_pairs.transform(materialize)
         new_pairs.withColumn("version", F.lit(epoch)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(seen_path)
         lines = good.groupBy("date").agg(F.count("*").alias("lines"),
@@ -66,7 +66,7 @@ def run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
             prev = spark.createDataFrame([], DAILY_SCHEMA)
         merged = prev.unionByName(inc).groupBy("date").agg(
             F.sum("lines").alias("lines"), F.sum("orders").alias("orders"),
-            F.sum("revenue").cast("decimal(28,2)").alias("revenue")).checkpoint()
+            F.sum("revenue").cast("decimal(28,2)").alias("revenue")).transform(materialize)
         merged.withColumn("version", F.lit(epoch)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(daily_path)
 
