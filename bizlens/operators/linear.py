@@ -200,3 +200,17 @@ def lasso_from_moments(m: Moments, alpha: float, tol: float = 1e-13,
             break
     intercept = float(m.means[p] - w @ m.means[:p])
     return intercept, {name: float(w[j]) for j, name in enumerate(m.names)}
+
+
+def fit_scaled_target(df: DataFrame, features: dict[str, Column], label: Column) -> OlsFit:
+    """Least squares on a standardized label (sample standard deviation),
+    with coefficients and errors mapped back to the label's own units."""
+    stats = df.agg(F.avg(label.cast("double")).alias("m"),
+                   F.stddev_samp(label.cast("double")).alias("s")).first()
+    m, s = stats["m"], stats["s"] or 1.0
+    fit = fit_ols(df, features, (label.cast("double") - F.lit(m)) / F.lit(s))
+    coef = {k: (None if v is None else v * s) for k, v in fit.coef.items()}
+    coef[INTERCEPT] = fit.coef[INTERCEPT] * s + m
+    stderr = {k: (None if v is None else v * s) for k, v in fit.stderr.items()}
+    return OlsFit(fit.names, coef, stderr, fit.n, fit.df_resid, fit.rss * s * s, fit.means,
+                  fit.kept, fit.inv)

@@ -110,3 +110,23 @@ def test_random_split_exact_size(spark):
     a = {r["k"] for r in out.where("split = 'test'").collect()}
     b = {r["k"] for r in again.where("split = 'test'").collect()}
     assert a == b
+
+
+def test_scaled_target_matches_plain_fit(spark):
+    from bizlens.operators import linear
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 2))
+    y = 3 + x @ np.array([2.0, -1.0]) + rng.normal(scale=0.5, size=300)
+    df = spark.createDataFrame([(float(a), float(b), float(c)) for (a, b), c in zip(x, y)],
+                               "a double, b double, y double")
+    feats = {"a": F.col("a"), "b": F.col("b")}
+    plain = linear.fit_ols(df, feats, F.col("y"))
+    scaled = linear.fit_scaled_target(df, feats, F.col("y"))
+    for k in ["(Intercept)", "a", "b"]:
+        assert scaled.coef[k] == pytest.approx(plain.coef[k])
+        assert scaled.stderr[k] == pytest.approx(plain.stderr[k])
+
+
+def test_select_by_importance():
+    from bizlens.operators.tuning import select_by_importance
+    assert select_by_importance(["a", "b", "c"], [0.5, 0.0, 0.2]) == ["a", "c"]
