@@ -86,7 +86,7 @@ def store_layout_plans(spark: SparkSession, data_dir: str, out_dir: str | None =
         "store_id", "slot", "style_fabric_color", "discounted")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 _ZONE_SQL = " UNION ALL ".join(
     f"SELECT '{z}' AS zone, '{c}' AS category, {repr(ex) if ex else 'NULL'} AS excluded, {str(new).lower()} AS new_only"

@@ -276,7 +276,7 @@ def film_score_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return new.select("movie_id", fit.prediction(_features()).alias("predicted_score"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 def _history_sql(role_cols: list[str]) -> str:
     parts = " UNION ".join(

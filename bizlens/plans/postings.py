@@ -144,7 +144,7 @@ def role_and_length_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.length("job_details"), F.lit(0)).cast("int").alias("details_length"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 _WS = r"[\t\n\x{0B}\f\r\x{85}\pZ]"
 _SQL_REGION_RULES = " ".join(

@@ -83,7 +83,7 @@ def table_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                           "price_test_visits"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 KEPT_VISITS_SQL = """
 kept AS (SELECT v.*, v.price * v.converted AS revenue FROM price_test_visits v

@@ -208,7 +208,7 @@ def order_segment_report(spark: SparkSession, data_dir: str,
     return cu.segment_counts(spark.read.parquet(f"{out_dir}/customer_rfm"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # DuckDB statements over the raw tables that state what the jobs above return.
 
 CLEAN_LINES_SQL = r"""

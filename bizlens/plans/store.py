@@ -199,7 +199,7 @@ def store_request_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     return outcomes
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 DEDUPED_REQUESTS_SQL = "(SELECT DISTINCT * FROM store_requests)"
 
