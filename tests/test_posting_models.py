@@ -37,17 +37,18 @@ def test_knn_matches_brute_force(spark, sf001, features):
         assert got[jid]["prediction"] == int(score > 0.5)
 
 
-def test_knn_blocks_agree_with_single_block(spark):
+def test_pruned_knn_agrees_with_one_cell(spark):
     from pyspark.sql import functions as F
 
     from bizlens.operators import neighbors
-    df = spark.range(0, 300).select(F.col("id").alias("k"), (F.col("id") % 7).cast("double").alias("a"),
-                                    (F.col("id") % 11).cast("double").alias("b"))
-    one = neighbors.knn(df, df, "k", ["a", "b"], [1.0, 2.0], 5, exclude_self=True)
-    many = neighbors.knn(df, df, "k", ["a", "b"], [1.0, 2.0], 5, exclude_self=True, block_rows=40)
+    df = spark.range(0, 400).select(F.col("id").alias("k"), (F.col("id") % 7).cast("double").alias("a"),
+                                    (F.col("id") % 11).cast("double").alias("b"),
+                                    (F.col("id") * 37 % 101).cast("double").alias("c"))
+    one = neighbors.knn(df, df, "k", ["a", "b", "c"], [1.0, 2.0, 10.0], 5, exclude_self=True, max_pivots=1)
+    many = neighbors.knn(df, df, "k", ["a", "b", "c"], [1.0, 2.0, 10.0], 5, exclude_self=True, max_pivots=40)
     a = sorted((r["qid"], r["rid"], r["rank"]) for r in one.collect())
     b = sorted((r["qid"], r["rid"], r["rank"]) for r in many.collect())
-    assert a == b and len(a) == 300 * 5
+    assert a == b and len(a) == 400 * 5
 
 
 def test_report_and_curves_consistent(spark, sf001):
