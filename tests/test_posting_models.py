@@ -117,3 +117,25 @@ def test_application_classifier_scores_every_test_posting(spark, sf001, tmp_path
     assert all(0.0 <= r["probability"] <= 1.0 and r["prediction"] == int(r["probability"] >= 0.3)
                for r in out)
     assert spark.read.parquet(f"{tmp_path}/importances").count() > len(pm.FEATURES)
+
+
+def test_roc_area_matches_brute_force(spark):
+    from bizlens.operators.evaluation import roc_pr_points
+    rng = np.random.default_rng(11)
+    labels = rng.integers(0, 2, size=2000)
+    scores = np.round(rng.random(2000) * 0.5 + labels * 0.3, 3)
+    df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(labels, scores)], "label int, score double")
+    pts = roc_pr_points(df, buckets=20).collect()
+    pos, neg = labels.sum(), (1 - labels).sum()
+    curve = [(0.0, 0.0)]
+    for t in sorted(set(scores), reverse=True):
+        tp = ((scores >= t) & (labels == 1)).sum()
+        fp = ((scores >= t) & (labels == 0)).sum()
+        curve.append((fp / neg, tp / pos))
+    curve.append((1.0, 1.0))
+    auc = sum((x1 - x0) * (y0 + y1) / 2 for (x0, y0), (x1, y1) in zip(curve, curve[1:]))
+    assert pts[0]["auc"] == pytest.approx(auc)
+    by_t = {r["threshold"]: r for r in pts}
+    t = sorted(set(scores))[len(set(scores)) // 2]
+    assert by_t[t]["tp"] == ((scores >= t) & (labels == 1)).sum()
+    assert len(pts) == len(set(scores)) + 1
