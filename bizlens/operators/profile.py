@@ -77,11 +77,13 @@ def equal_width_histogram(values: DataFrame, series: str, bins: int = 50) -> Dat
 
 
 def crosstab_long(df: DataFrame, row: str, col: str, count_name: str = "n",
-                  pct_name: str = "row_pct") -> DataFrame:
+                  pct_name: str = "row_pct", max_levels: int = 1000) -> DataFrame:
     """Counts for every present row level × every present column level
     (absent pairs are 0) with percentages within each row level. Column
     levels are pivoted, so their number must be small (e.g. genders)."""
-    levels = [r[0] for r in df.select(col).distinct().orderBy(col).collect()]
+    levels = [r[0] for r in df.select(col).distinct().orderBy(col).limit(max_levels + 1).collect()]
+    if len(levels) > max_levels:
+        raise ValueError(f"{col} has more than {max_levels} levels; use a long-form count instead")
     wide = df.groupBy(row).pivot(col, levels).count().na.fill(0)
     pairs = [(f"'{lv}'", _q(str(lv))) for lv in levels]
     long = wide.select(row, _stack(pairs, (col, count_name)))

@@ -1,6 +1,6 @@
 """Daily shop revenue maintained from the order-line stream.
 
-Exact repeated lines are dropped in streaming state. Each micro-batch sends
+Exact repeated lines are dropped in streaming state keyed by a row digest. Each micro-batch sends
 unparseable lines to a quarantine partition, records which (date, order)
 pairs it has seen, and adds its lines, revenue and newly seen orders to the
 previous version of the daily table, writing the next version under its own
@@ -70,7 +70,11 @@ def run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
         merged.withColumn("version", F.lit(epoch)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(daily_path)
 
-    stream = table_stream(spark, data_dir, "shop_orders").dropDuplicates()
+    raw = table_stream(spark, data_dir, "shop_orders")
+    # Exact repeats are recognised by a 128-bit digest of the whole row, so
+    # the deduplication state holds 16 bytes per distinct line, not the line.
+    digest = F.unhex(F.substring(F.sha2(F.to_json(F.struct(*raw.columns)), 256), 1, 32))
+    stream = raw.withColumn("_fp", digest).dropDuplicates(["_fp"]).drop("_fp")
     run_until_caught_up(stream.writeStream.foreachBatch(update), f"{out_dir}/checkpoint")
     latest = _latest_version(spark, daily_path, 1 << 62)
     return latest if latest is not None else spark.createDataFrame([], DAILY_SCHEMA)
