@@ -40,3 +40,20 @@ def run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 def chat_stream_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat messages per UTC date and intent over the whole request stream."""
     return run(spark, data_dir, run_dir(spark, "chat_stream_intents"))
+
+
+# Equivalent SQL over the whole table, for tests.
+CHAT_STREAM_INTENTS_SQL = """
+WITH c AS (SELECT DISTINCT request_id, request_time, message FROM store_requests WHERE kind = 'chat')
+SELECT CAST(request_time AS DATE) AS date,
+       CASE WHEN message IS NULL THEN 'default'
+            WHEN lower(message) = 'bye' THEN 'exit'
+            WHEN lower(message) = 'i want to buy sth' THEN 'purchase'
+            WHEN contains(lower(message), 'shipping policy') THEN 'shipping'
+            WHEN contains(lower(message), 'hi') THEN 'greeting'
+            WHEN contains(lower(message), 'how are you') THEN 'wellbeing'
+            WHEN contains(lower(message), 'what are the offering') THEN 'offering'
+            ELSE 'default' END AS intent,
+       count(*) AS messages
+FROM c GROUP BY ALL
+"""

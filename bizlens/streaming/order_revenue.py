@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import parse_utc_text, utc_date_of_text
+from bizlens.plans.shop import CLEAN_LINES_SQL
 from bizlens.session import materialize, run_dir
 from bizlens.sources.files import read_if_exists
 from bizlens.streaming.common import run_until_caught_up, table_stream
@@ -83,3 +84,12 @@ def run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 def order_stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily lines, orders and revenue after the whole order stream."""
     return run(spark, data_dir, run_dir(spark, "order_stream_daily_revenue"))
+
+
+# Equivalent SQL over the whole table, for tests.
+ORDER_STREAM_DAILY_REVENUE_SQL = f"""
+WITH clean AS ({CLEAN_LINES_SQL})
+SELECT event_date AS date, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       CAST(coalesce(sum(price), 0) AS DECIMAL(28,2)) AS revenue
+FROM clean GROUP BY event_date
+"""

@@ -4,23 +4,12 @@ import shutil
 import duckdb
 import pytest
 
-from bizlens.plans import shop, store
+from bizlens.plans import store
 from bizlens.streaming import chat_intents, order_revenue, request_ledger
 from tests.support import assert_matches_sql, duckdb_rows
 
-CHAT_INTENTS_SQL = f"""
-WITH r AS ({store.CHAT_ROUTING_SQL}),
-c AS (SELECT DISTINCT request_id, request_time FROM store_requests WHERE kind = 'chat')
-SELECT CAST(c.request_time AS DATE) AS date, r.intent, count(*) AS messages
-FROM r JOIN c USING (request_id) GROUP BY ALL
-"""
-
-DAILY_REVENUE_SQL = f"""
-WITH clean AS ({shop.CLEAN_LINES_SQL})
-SELECT event_date AS date, count(*) AS lines, count(DISTINCT order_id) AS orders,
-       CAST(coalesce(sum(price), 0) AS DECIMAL(28,2)) AS revenue
-FROM clean GROUP BY event_date
-"""
+CHAT_INTENTS_SQL = chat_intents.CHAT_STREAM_INTENTS_SQL
+DAILY_REVENUE_SQL = order_revenue.ORDER_STREAM_DAILY_REVENUE_SQL
 
 
 def split_table(src_dir: str, dst_dir: str, name: str, parts: int) -> list[str]:
