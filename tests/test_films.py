@@ -110,3 +110,18 @@ def test_history_example(spark):
     assert [got[i]["director_mean"] for i in (1, 2, 3)] == [6.0, 8.0, 6.0]
     assert [got[i]["director_count"] for i in (1, 2, 3)] == [0, 1, 2]
     assert got[4]["director_count"] is None and got[4]["director_mean"] is None
+
+
+def test_feature_table_and_score_model(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    feats = fm.film_feature_build(spark, sf001)
+    _, n = duckdb_rows("SELECT count(*) FROM films", sf001)
+    assert feats.count() == n[0][0]
+    r = feats.join(spark.read.parquet(f"{sf001}/films.parquet").select("movie_id", "release_year"), "movie_id") \
+        .where(F.col("decade") != F.ceil((2023 - F.col("release_year") + 1) / 10)).count()
+    assert r == 0
+    pred = fm.film_score_model(spark, sf001, str(tmp_path)).collect()
+    _, missing = duckdb_rows("SELECT movie_id FROM films WHERE imdb_score IS NULL", sf001)
+    assert {p["movie_id"] for p in pred} == {m for (m,) in missing}
+    cv = spark.read.parquet(f"{tmp_path}/cross_validation").where("fold IS NULL").first()
+    assert cv["mse"] > 0

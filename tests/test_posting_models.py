@@ -139,3 +139,12 @@ def test_roc_area_matches_brute_force(spark):
     t = sorted(set(scores))[len(set(scores)) // 2]
     assert by_t[t]["tp"] == ((scores >= t) & (labels == 1)).sum()
     assert len(pts) == len(set(scores)) + 1
+
+
+@pytest.mark.parametrize("job", [pm.posting_boosted_classifier, pm.posting_mlp_classifier])
+def test_tuned_classifiers_score_held_out_postings(spark, sf001, features, job):
+    _, test = features
+    out = job(spark, sf001).collect()
+    assert {r["job_ID"] for r in out} == {r["job_ID"] for r in test}
+    assert all(0.0 <= r["probability"] <= 1.0 and r["prediction"] == int(r["probability"] >= 0.3)
+               for r in out)
