@@ -34,8 +34,8 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
         x = F.col(_q(c)).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
                  F.stddev_samp(x).alias(f"sd{i}"), F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
-    wide = df.agg(*aggs).first()
-    quart = exact_quantiles_multi(df, cols, [0.25, 0.5, 0.75])
+    wide: dict = {}
+    quart = exact_quantiles_multi(df, cols, [0.25, 0.5, 0.75], extra_aggs=aggs, extras_out=wide)
     rows = [(c, wide[f"n{i}"], wide[f"mean{i}"], wide[f"sd{i}"], wide[f"min{i}"], *quart[c],
              wide[f"max{i}"]) for i, c in enumerate(cols)]
     return df.sparkSession.createDataFrame(
