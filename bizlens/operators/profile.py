@@ -32,12 +32,12 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(_q(c)).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
-                 F.stddev_samp(x).alias(f"sd{i}"), F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
+        aggs += [F.count(x).alias(f"d_n{i}"), F.avg(x).alias(f"d_mean{i}"),
+                 F.stddev_samp(x).alias(f"d_sd{i}"), F.min(x).alias(f"d_min{i}"), F.max(x).alias(f"d_max{i}")]
     wide: dict = {}
     quart = exact_quantiles_multi(df, cols, [0.25, 0.5, 0.75], extra_aggs=aggs, extras_out=wide)
-    rows = [(c, wide[f"n{i}"], wide[f"mean{i}"], wide[f"sd{i}"], wide[f"min{i}"], *quart[c],
-             wide[f"max{i}"]) for i, c in enumerate(cols)]
+    rows = [(c, wide[f"d_n{i}"], wide[f"d_mean{i}"], wide[f"d_sd{i}"], wide[f"d_min{i}"], *quart[c],
+             wide[f"d_max{i}"]) for i, c in enumerate(cols)]
     return df.sparkSession.createDataFrame(
         rows, "column string, count bigint, mean double, std double, min double, q1 double, "
               "median double, q3 double, max double")
