@@ -213,6 +213,7 @@ def _fill(pdf: pd.DataFrame, flags: tuple) -> dict[int, int]:
             plan[s] = i
             used[i] = True
     _repair(pdf, plan, used, masks)
+    _improve(pdf, plan, used, masks)
     return plan
 
 
@@ -250,6 +251,56 @@ def _repair(pdf: pd.DataFrame, plan: dict[int, int], used: np.ndarray, masks: di
             used[j] = True
 
 
+def _quota_ok(pdf: pd.DataFrame, plan: dict[int, int]) -> bool:
+    idx = list(plan.values())
+    return (int(pdf["is_new"].to_numpy()[idx].sum()) >= MIN_NEW_SEASON
+            and int(pdf["is_female"].to_numpy()[idx].sum()) >= MIN_FEMALE)
+
+
+def _improve(pdf: pd.DataFrame, plan: dict[int, int], used: np.ndarray, masks: dict,
+             max_rounds: int = 500) -> None:
+    """Local search on a filled plan: swap in unused eligible products that
+    raise (VIP, revenue, newness) without breaking a quota, then exchange
+    window products with non-window ones when that raises the window-weighted
+    revenue (and newness on ties). A plan that misses a quota is left as is."""
+    if len(plan) < N_SLOTS or not _quota_ok(pdf, plan):
+        return
+    zone_of = {s: z[0] for z in ZONES for s in z[1]}
+    vip, rev, new = pdf["vip"].to_numpy(), pdf["rev"].to_numpy(), pdf["new"].to_numpy()
+    is_new, is_female = pdf["is_new"].to_numpy(), pdf["is_female"].to_numpy()
+    for _ in range(max_rounds):
+        n_new = int(is_new[list(plan.values())].sum())
+        n_female = int(is_female[list(plan.values())].sum())
+        best = None
+        for s, i in plan.items():
+            cand = np.flatnonzero(masks[zone_of[s]] & ~used)
+            if cand.size == 0:
+                continue
+            ok = ((n_new - is_new[i] + is_new[cand] >= MIN_NEW_SEASON)
+                  & (n_female - is_female[i] + is_female[cand] >= MIN_FEMALE))
+            w = WINDOW_WEIGHT if s in WINDOW_SLOTS else 1.0
+            gain = np.stack([vip[cand] - vip[i], w * (rev[cand] - rev[i]), w * (new[cand] - new[i])], axis=1)
+            better = ok & ((gain[:, 0] > 1e-12) | ((np.abs(gain[:, 0]) <= 1e-12) & (
+                (gain[:, 1] > 1e-12) | ((np.abs(gain[:, 1]) <= 1e-12) & (gain[:, 2] > 1e-12)))))
+            for j in np.flatnonzero(better):
+                g = tuple(gain[j])
+                if best is None or g > best[0]:
+                    best = (g, s, int(cand[j]))
+        if best is None:
+            break
+        _, s, j = best
+        used[plan[s]] = False
+        plan[s] = j
+        used[j] = True
+    for w_slot in WINDOW_SLOTS:
+        for s in range(len(WINDOW_SLOTS), N_SLOTS):
+            i, k = plan[w_slot], plan[s]
+            if not (masks[zone_of[w_slot]][k] and masks[zone_of[s]][i]):
+                continue
+            if (rev[k], new[k]) > (rev[i], new[i]):
+                plan[w_slot], plan[s] = k, i
+
+
 def candidate_plans(products: DataFrame) -> DataFrame:
     """Candidate plans per store, one per variant, from the store's shortlist
     (bounded per store by the shortlist limits, whatever the assortment)."""
