@@ -132,4 +132,5 @@ def bootstrap_rate_ci(visits: DataFrame, arm: str, converted: str, reps: int = 1
 
 
 def revenue(price: Column, converted: Column) -> Column:
+    """Revenue of a visit: the shown price when it converted, else 0."""
     return price * converted

@@ -32,7 +32,7 @@ def consistent_visits(joined: DataFrame) -> DataFrame:
     for t, p in ALLOWED:
         ok = ok | ((F.col("test") == t) & (F.col("price") == p))
     return joined.where(ok & F.col("converted").isNotNull()) \
-        .withColumn("revenue", F.col("price") * F.col("converted"))
+        .withColumn("revenue", ex.revenue(F.col("price"), F.col("converted")))
 
 
 def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
