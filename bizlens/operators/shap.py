@@ -20,7 +20,7 @@ def read_forest_nodes(spark: SparkSession, model, path: str, positive: int = 1)
     """Nodes of every tree of a saved classification forest: split feature,
     threshold (left when value <= threshold), children, cover and the leaf's
     positive-class probability."""
-    model.write().overwrite().save(path)
+    model.write().save(path)
     rows = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
     trees: dict[int, dict] = {}
     for r in rows:

@@ -65,23 +65,23 @@ def store_layout_plans(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or run_dir(spark, "store_layout_plans")
     products = _products(spark, data_dir)
     plans = pl.candidate_plans(products)
-    plans.write.mode("overwrite").parquet(f"{out_dir}/candidates")
+    plans.write.mode("errorifexists").parquet(f"{out_dir}/candidates")
     plans = spark.read.parquet(f"{out_dir}/candidates")
     disc = pl.objective_discounts(plans, products, ["variant"]).withColumn("_d", F.lit(True))
     plans = plans.join(disc, ["store_id", "variant", "slot"], "left") \
         .withColumn("discounted", F.coalesce("_d", F.lit(False))).drop("_d")
     audit = pl.audit_plans(plans, products, ["variant"])
-    audit.write.mode("overwrite").parquet(f"{out_dir}/audit")
+    audit.write.mode("errorifexists").parquet(f"{out_dir}/audit")
     audit = spark.read.parquet(f"{out_dir}/audit")
     scores = pl.score_plans(plans, products, ["variant"]).join(
         audit.where("feasible").select("store_id", "variant"), ["store_id", "variant"])
-    scores.write.mode("overwrite").parquet(f"{out_dir}/feasible_scores")
+    scores.write.mode("errorifexists").parquet(f"{out_dir}/feasible_scores")
     scores = spark.read.parquet(f"{out_dir}/feasible_scores")
     w = Window.partitionBy("store_id").orderBy(F.col("vip_score").desc(), F.col("revenue_score").desc(),
                                                F.col("new_score").desc(), "variant")
     best = scores.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("store_id", "variant")
     stores = products.select("store_id").distinct()
-    stores.join(best, "store_id", "left_anti").write.mode("overwrite").parquet(f"{out_dir}/no_plan")
+    stores.join(best, "store_id", "left_anti").write.mode("errorifexists").parquet(f"{out_dir}/no_plan")
     return plans.join(best, ["store_id", "variant"]).select(
         "store_id", "slot", "style_fabric_color", "discounted")
 

@@ -83,7 +83,7 @@ def chocolate_pca(spark: SparkSession, data_dir: str, out_dir: str | None = None
          for i, v in enumerate(PCA_VARIABLES)]
     scores = [sum((z[i] * F.lit(float(vecs[i, j])) for i in range(k)), F.lit(0.0)).alias(f"pc{j + 1}")
               for j in range(k)]
-    enc.select("bar_id", *scores).write.mode("overwrite").parquet(f"{out_dir}/scores")
+    enc.select("bar_id", *scores).write.mode("errorifexists").parquet(f"{out_dir}/scores")
     rows = [(j + 1, PCA_VARIABLES[i], float(vecs[i, j]), float(np.sqrt(vals[j])))
             for j in range(k) for i in range(k)]
     return spark.createDataFrame(rows, "component int, variable string, loading double, sdev double")
@@ -141,7 +141,7 @@ def chocolate_rating_tree(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or run_dir(spark, "chocolate_rating_tree")
     frame = tree_frame(_bars(spark, data_dir))
     model, cv, best = tuned_rating_tree(spark, frame)
-    cv.write.mode("overwrite").parquet(f"{out_dir}/complexity_search")
+    cv.write.mode("errorifexists").parquet(f"{out_dir}/complexity_search")
     return leaf_summary(model, frame).withColumn("min_gain", F.lit(best))
 
 
@@ -150,12 +150,12 @@ def chocolate_rating_drivers(spark: SparkSession, data_dir: str, out_dir: str |
     tree's leaves, and returns the tree's ranked feature importances."""
     out_dir = out_dir or run_dir(spark, "chocolate_rating_drivers")
     bars = _bars(spark, data_dir)
-    chocolate_group_encoding(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/encodings")
-    chocolate_pca(spark, data_dir, f"{out_dir}/pca").write.mode("overwrite").parquet(f"{out_dir}/loadings")
+    chocolate_group_encoding(spark, data_dir).write.mode("errorifexists").parquet(f"{out_dir}/encodings")
+    chocolate_pca(spark, data_dir, f"{out_dir}/pca").write.mode("errorifexists").parquet(f"{out_dir}/loadings")
     frame = tree_frame(bars)
     model, cv, _ = tuned_rating_tree(spark, frame)
-    cv.write.mode("overwrite").parquet(f"{out_dir}/complexity_search")
-    leaf_summary(model, frame).write.mode("overwrite").parquet(f"{out_dir}/leaves")
+    cv.write.mode("errorifexists").parquet(f"{out_dir}/complexity_search")
+    leaf_summary(model, frame).write.mode("errorifexists").parquet(f"{out_dir}/leaves")
     names = TREE_NUMERIC + TREE_CATEGORICAL
     imp = model.stages[-1].featureImportances.toArray()
     df = spark.createDataFrame([(n, float(v)) for n, v in zip(names, imp)],

@@ -269,8 +269,8 @@ def film_score_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     fit = linear.fit_ols(rows, _features(), F.col("imdb_score"))
     spark.createDataFrame(fit.table(), "term string, estimate double, std_error double, "
                                        "t_value double, p_value double") \
-        .write.mode("overwrite").parquet(f"{out_dir}/coefficients")
-    cross_validate(spark, rows).write.mode("overwrite").parquet(f"{out_dir}/cross_validation")
+        .write.mode("errorifexists").parquet(f"{out_dir}/coefficients")
+    cross_validate(spark, rows).write.mode("errorifexists").parquet(f"{out_dir}/cross_validation")
     new = films.where(F.col("imdb_score").isNull()).withColumn("news_log", news_log(films))
     return new.select("movie_id", fit.prediction(_features()).alias("predicted_score"))
 

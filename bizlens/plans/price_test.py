@@ -66,13 +66,13 @@ def price_test_decision(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or run_dir(spark, "price_test_decision")
     joined = joined_visits(spark, data_dir)
     ex.assignment_audit(joined, "test", "price", ALLOWED) \
-        .write.mode("overwrite").parquet(f"{out_dir}/assignment_audit")
-    profile.null_profile(joined, "joined_visits").write.mode("overwrite").parquet(f"{out_dir}/nulls")
+        .write.mode("errorifexists").parquet(f"{out_dir}/assignment_audit")
+    profile.null_profile(joined, "joined_visits").write.mode("errorifexists").parquet(f"{out_dir}/nulls")
     kept = consistent_visits(joined)
     ex.covariate_balance(kept, "test", COVARIATES) \
-        .write.mode("overwrite").parquet(f"{out_dir}/covariate_balance")
+        .write.mode("errorifexists").parquet(f"{out_dir}/covariate_balance")
     ex.lift_by_segment(kept, "test", "revenue", ["device", "source"]) \
-        .write.mode("overwrite").parquet(f"{out_dir}/lift")
+        .write.mode("errorifexists").parquet(f"{out_dir}/lift")
     return ex.arm_report(kept, "test", "converted", "revenue")
 
 

@@ -71,8 +71,8 @@ def order_line_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None
         F.coalesce("category_code", F.lit("no_brand")).alias("category_code"),
         F.coalesce("brand", F.lit("no_brand")).alias("brand"),
         "price", "user_id", "age", "sex", "local", "event_ts", "event_date")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    clean.write.mode("errorifexists").parquet(f"{out_dir}/clean")
     return spark.read.parquet(f"{out_dir}/clean")
 
 
@@ -187,24 +187,24 @@ def order_segment_report(spark: SparkSession, data_dir: str,
     raw = read_table(spark, data_dir, "shop_orders")
     parsed = parse_order_lines(raw).withColumn(
         "part", F.when(F.col("event_ts").isNotNull(), "clean").otherwise("quarantine"))
-    parsed.write.mode("overwrite").partitionBy("part").parquet(f"{out_dir}/lines")
+    parsed.write.mode("errorifexists").partitionBy("part").parquet(f"{out_dir}/lines")
     quarantine = read_if_exists(spark, f"{out_dir}/lines/part=quarantine")
     bad = quarantine.count() if quarantine is not None else 0
     spark.createDataFrame([(bad,)], "quarantined_lines long") \
-        .write.mode("overwrite").parquet(f"{out_dir}/quarantine_count")
+        .write.mode("errorifexists").parquet(f"{out_dir}/quarantine_count")
     lines = spark.read.parquet(f"{out_dir}/lines/part=clean").drop("event_time")
 
-    _tiered_orders(lines).write.mode("overwrite").parquet(f"{out_dir}/orders")
+    _tiered_orders(lines).write.mode("errorifexists").parquet(f"{out_dir}/orders")
     tiered = spark.read.parquet(f"{out_dir}/orders")
-    cu.tier_contribution(tiered).write.mode("overwrite").parquet(f"{out_dir}/tier_contribution")
+    cu.tier_contribution(tiered).write.mode("errorifexists").parquet(f"{out_dir}/tier_contribution")
     cu.period_kpis(tiered, month_start(F.col("order_date"))) \
-        .write.mode("overwrite").parquet(f"{out_dir}/monthly_tier_kpis")
+        .write.mode("errorifexists").parquet(f"{out_dir}/monthly_tier_kpis")
     cu.lifecycle_counts(cu.lifecycle_states(lines, month_start(F.col("event_date")))) \
-        .write.mode("overwrite").parquet(f"{out_dir}/lifecycle_counts")
+        .write.mode("errorifexists").parquet(f"{out_dir}/lifecycle_counts")
 
-    cu.customer_value_table(lines).write.mode("overwrite").parquet(f"{out_dir}/user_values")
+    cu.customer_value_table(lines).write.mode("errorifexists").parquet(f"{out_dir}/user_values")
     users = spark.read.parquet(f"{out_dir}/user_values")
-    cu.with_value_segments(users).write.mode("overwrite").parquet(f"{out_dir}/customer_rfm")
+    cu.with_value_segments(users).write.mode("errorifexists").parquet(f"{out_dir}/customer_rfm")
     return cu.segment_counts(spark.read.parquet(f"{out_dir}/customer_rfm"))
 
 

@@ -41,7 +41,7 @@ def member_registry(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ones; returns the members added by this run."""
     out_dir = out_dir or run_dir(spark, "member_registry")
     accepted, rejected = rules.validate_signups(read_table(spark, data_dir, "store_signups"))
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_signups")
+    rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected_signups")
     batch = "signups"
     return append_once(spark, accepted, f"{out_dir}/members", "userid", batch)
 
@@ -89,7 +89,7 @@ def order_pricing_ledger(spark: SparkSession, data_dir: str, out_dir: str | None
     request; rejected purchases are written with their reason."""
     out_dir = out_dir or run_dir(spark, "order_pricing_ledger")
     ledger, rejected = ledger_and_rejects(spark, data_dir)
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_purchases")
+    rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected_purchases")
     written = append_once(spark, ledger.select(*LEDGER_COLUMNS), f"{out_dir}/ledger",
                           "request_id", "requests")
     return written.select(*LEDGER_COLUMNS)
@@ -176,12 +176,12 @@ def store_request_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or run_dir(spark, "store_request_batch")
     member_registry(spark, data_dir, f"{out_dir}/registry")
     ledger, rejected = ledger_and_rejects(spark, data_dir)
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_purchases")
+    rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected_purchases")
     append_once(spark, ledger.select(*LEDGER_COLUMNS), f"{out_dir}/ledger", "request_id", "batch")
     returns = return_decisions(spark, data_dir)
-    returns.write.mode("overwrite").parquet(f"{out_dir}/returns")
+    returns.write.mode("errorifexists").parquet(f"{out_dir}/returns")
     chats = chat_routing(spark, data_dir)
-    chats.write.mode("overwrite").parquet(f"{out_dir}/chat_intents")
+    chats.write.mode("errorifexists").parquet(f"{out_dir}/chat_intents")
     led = spark.read.parquet(f"{out_dir}/ledger")
     rej = spark.read.parquet(f"{out_dir}/rejected_purchases")
     ret = spark.read.parquet(f"{out_dir}/returns")
