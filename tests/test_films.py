@@ -101,6 +101,7 @@ def test_residual_outliers_match_numpy(spark, sf001):
 
 
 def test_history_example(spark):
+    # Films made up for the test.
     rows = [(1, 2000, "d", 8.0), (2, 2001, "d", 4.0), (3, 2002, "d", 9.0), (4, 2002, None, 7.0)]
     df = spark.createDataFrame(rows, "movie_id long, release_year int, director string, imdb_score double")
     from pyspark.sql import functions as F

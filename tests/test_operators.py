@@ -11,6 +11,7 @@ from bizlens.operators import sampling
 
 @pytest.fixture()
 def small(spark):
+    # Rows made up for the test, with a null key, a null value and a repeated row.
     rows = [(1, "a", 10.0, 2, "2023-01-05"), (2, "b", None, 3, "2023-02-01"),
             (3, "a", 30.0, None, "2023-01-20"), (4, None, 40.0, 5, "2023-03-03"),
             (5, "b", 50.0, 6, "2023-02-14"), (5, "b", 50.0, 6, "2023-02-14")]

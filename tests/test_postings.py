@@ -33,6 +33,7 @@ def test_rate_labels_match_sql(spark, folder):
 
 
 def test_text_rule_examples(spark):
+    # Texts made up for the test.
     from pyspark.sql import functions as F
 
     from bizlens.functions import text as tx

@@ -52,6 +52,7 @@ def test_return_rules_example(spark):
     from pyspark.sql import functions as F
 
     from bizlens.operators import rules
+    # Orders, returns and a member made up for the test.
     t0 = dt.datetime(2023, 3, 1, 10, 0)
     ledger = spark.createDataFrame(
         [("ann", t0, 1, 200), ("ann", t0 + dt.timedelta(days=1), 2, 150)],
