@@ -96,11 +96,10 @@ def repeated_windows(texts: list[bytes], bucket: np.ndarray, buckets: np.ndarray
 
     Only windows whose hash falls into the text's ``bucket`` of so many ``buckets`` are looked at.
     """
-    sizes = np.array([len(t) for t in texts])
-    ends = np.cumsum(sizes)
-    starts = np.concatenate([np.arange(e - n, e - LENGTH + 1) for e, n in zip(ends, sizes)])
-    owner = np.repeat(np.arange(len(texts)), sizes - LENGTH + 1)
-    found = _hashes(_sums(np.frombuffer(b"".join(texts), dtype=np.uint8)), starts, starts + LENGTH)
+    starts = [np.arange(len(t) - LENGTH + 1) for t in texts]
+    found = np.concatenate([_hashes(_sums(np.frombuffer(t, dtype=np.uint8)), at, at + LENGTH) for t, at in zip(texts, starts)])
+    owner = np.repeat(np.arange(len(texts)), [len(at) for at in starts])
+    offset = np.concatenate(starts)
     mine = np.flatnonzero(found % buckets[owner] == bucket[owner])
     order = mine[np.argsort(found[mine], kind="stable")]
     same = found[order][1:] == found[order][:-1]
@@ -109,7 +108,6 @@ def repeated_windows(texts: list[bytes], bucket: np.ndarray, buckets: np.ndarray
         return
     first = np.flatnonzero(np.r_[True, (np.diff(again) != 1) | (np.diff(owner[again]) != 0)])
     last = np.r_[first[1:], len(again)] - 1
-    offset = starts - (ends - sizes)[owner]
     yield from zip(owner[again[first]].tolist(), offset[again[first]].tolist(), (offset[again[last]] + LENGTH).tolist())
 
 
