@@ -29,7 +29,7 @@ from bizlens.session import run_dir
 
 #: No token crosses a single space before a letter or digit, so texts are encoded in pieces cut there.
 PIECE = re.compile(r"(?= [^\W_])")
-CACHED_PIECES = 500_000
+CACHED_PIECES = 1_200_000
 ROWS_AT_ONCE = 256
 BLOCK_IDS = 1 << 18
 SHARD_DOCS = 4000
@@ -37,7 +37,7 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
 class PieceIds(dict):
-    """Token ids of text pieces as little-endian 32-bit numbers, kept while a worker lives."""
+    """Token ids of text pieces as little-endian numbers of ``dtype``, kept while a worker lives."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -45,6 +45,7 @@ class PieceIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         pieces = [PIECE.split(t or "") for t in texts]
@@ -52,7 +53,7 @@ class PieceIds(dict):
             self.clear()
         new = list({p for text in pieces for p in text} - self.keys())
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[piece] = np.array(found.ids, dtype="<u4").tobytes()
+            self[piece] = np.array(found.ids, dtype=self.dtype).tobytes()
         return [b"".join(map(self.__getitem__, text)) for text in pieces]
 
 
@@ -108,7 +109,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
     stand in the order of their text's hash. The driver holds one number for each id of the vocabulary.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, end = piece_ids(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        pieces, end = piece_ids(tokenizer), np.array([end_id], dtype=dtype).tobytes()
         for batch in batches:
             for i in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.slice(i, ROWS_AT_ONCE)
@@ -119,12 +120,13 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for x in batch["ids"]:
-                found = np.bincount(np.frombuffer(x.as_py(), dtype="<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(x.as_py(), dtype=dtype), minlength=len(total))
                 found[:len(total)] += total
                 total = found
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "uses"])
 
+    dtype = piece_ids(tokenizer).dtype
     rows = docs.select(docs[id_col].cast("long").alias("id"), F.xxhash64(docs[text_col]).alias("place"), docs[text_col].alias("text"))
     encoded = stored(rows.mapInArrow(encode, "id long, place long, ids binary"), "token-ids")
     uses = encoded.select("ids").mapInArrow(count, "id long, uses long").groupBy("id").agg(F.sum("uses").alias("uses")).collect()
@@ -137,7 +139,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
         with new_file(folder, f"tokens-{shard:07d}") as out:
             for batch in batches:
                 for doc_id, ids in zip(batch["id"].to_pylist(), batch["ids"]):
-                    held.append((doc_id, np.frombuffer(ids.as_py(), dtype="<u4")))
+                    held.append((doc_id, np.frombuffer(ids.as_py(), dtype=dtype)))
                     waiting += len(held[-1][1])
                     if waiting >= BLOCK_IDS:
                         out.write(_block(held, rank_of))
