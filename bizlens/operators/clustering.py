@@ -40,15 +40,19 @@ def lloyd_kmeans(df: DataFrame, cols: list[str], k: int, seed: int = 42,
         assigned = data.withColumn("cluster", _assign(cols, centres))
         rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
         new = [list(c) for c in centres]
+        empty = [j for j in range(k) if j not in {r["cluster"] for r in rows}]
+        far = []
+        if empty:  # restart each from another row among those farthest from their own centres
+            own = F.array(*(F.array(*map(F.lit, c)) for c in centres))[F.col("cluster")]
+            away = sum((F.col(c) - own[i]) ** 2 for i, c in enumerate(cols))
+            far = assigned.groupBy(*cols).agg(F.max(away).alias("_d")).orderBy(F.col("_d").desc(), *cols).limit(len(empty)).collect()
         got = {r["cluster"]: [float(r[c]) for c in cols] for r in rows}
         for j in range(k):
             if j in got:
                 new[j] = got[j]
-            else:
-                far = assigned.withColumn("_d", sum(
-                    (F.col(c) - F.lit(centres[0][i])) ** 2 for i, c in enumerate(cols))) \
-                    .orderBy(F.col("_d").desc()).first()
-                new[j] = [float(far[c]) for c in cols]
+            elif far:
+                row = far.pop(0)
+                new[j] = [float(row[c]) for c in cols]
         if new == centres:
             break
         centres = new

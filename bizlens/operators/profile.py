@@ -13,6 +13,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _q(name: str) -> str:
@@ -181,3 +182,12 @@ def iqr_fences(df: DataFrame, col: str, k: float = 1.5) -> tuple[float | None, f
     if q1 is None:
         return None, None
     return q1 - k * (q3 - q1), q3 + k * (q3 - q1)
+
+
+def binary_columns(df: DataFrame, table: str) -> DataFrame:
+    """One row (``table``, ``column``, ``binary``) per numeric column: whether it holds both 0 and 1 and nothing else."""
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    tests = [F.coalesce(F.every(F.coalesce(F.col(c).isin(0, 1), F.lit(False))) & F.some(F.col(c) == 0) & F.some(F.col(c) == 1),
+                        F.lit(False)).alias(c) for c in numeric]
+    pairs = F.array(*(F.struct(F.lit(table).alias("table"), F.lit(c).alias("column"), F.col(c).alias("binary")) for c in numeric))
+    return df.agg(*tests).select(F.inline(pairs))

@@ -193,7 +193,8 @@ def film_residual_outliers(spark: SparkSession, data_dir: str, top: int = 10,
     df_out = fit.n - p - 1
     e = F.col("imdb_score") - fit.prediction(feats)
     h = fit.leverage(feats)
-    scored = rows.select("movie_id", e.alias("e"), h.alias("h"))
+    # A film that alone carries a feature is fitted exactly: its residual says nothing.
+    scored = rows.select("movie_id", e.alias("e"), h.alias("h")).where(F.col("h") < 1 - 1e-9)
     s_i = F.sqrt((F.lit(fit.rss) - F.col("e") * F.col("e") / (1 - F.col("h"))) / F.lit(df_out))
     scored = scored.select("movie_id", (F.col("e") / (s_i * F.sqrt(1 - F.col("h")))).alias("rstudent"))
     best = scored.orderBy(F.abs("rstudent").desc(), "movie_id").limit(top).collect()

@@ -8,6 +8,8 @@ with a Welch test, lift per segment and bootstrap intervals.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,3 +126,11 @@ SELECT dimension, level, control_rpv, treated_rpv, treated_rpv - control_rpv AS
        CASE WHEN control_rpv = 0 THEN NULL ELSE 100.0 * (treated_rpv - control_rpv) / control_rpv END AS lift_pct
 FROM a
 """
+
+
+MODELLING_TABLES = ("surgical_cases", "films", "price_test_visits", "prescribers")
+
+
+def binary_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 0/1 columns of the modelling tables, which scaling must leave as they are."""
+    return reduce(DataFrame.unionByName, (profile.binary_columns(read_table(spark, data_dir, t), t) for t in MODELLING_TABLES))

@@ -10,7 +10,7 @@ the order or user key with partial aggregation before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import month_start, parse_utc_text, utc_date_of_text
@@ -133,7 +133,6 @@ def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_user_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 buyers by spend with their share and running share of revenue."""
     top = cu.top_spenders(_clean(spark, data_dir), "user_id")
-    from pyspark.sql import Window
     w = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
     return top.select(F.col("rank").cast("int"), "user_id", "spend", "share",
                       F.sum("share").over(w).alias("cum_share"))
@@ -152,6 +151,47 @@ def region_sex_revenue_shares(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.try_divide(F.col("revenue").cast("double"), F.lit(total)).alias("share"))
 
 
+def channel_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and profit margin of every product online and in stores, and the gap between the two margins.
+
+    Lines without a price, a known channel or a unit cost for it count nowhere."""
+    channels = read_table(spark, data_dir, "order_channels").select(
+        "order_id", F.lower(F.regexp_replace("channel", r"^\s+|\s+$", "")).alias("channel")).where("channel in ('online', 'retail')")
+    lines = _clean(spark, data_dir).select("order_id", "product_id", "price").where("price is not null")
+    cost = F.when(F.col("channel") == "online", F.col("online_unit_cost")).otherwise(F.col("retail_unit_cost"))
+    sold = lines.join(channels, "order_id").join(read_table(spark, data_dir, "product_costs"), "product_id") \
+        .select("product_id", "channel", "price", cost.alias("cost")).where("cost is not null")
+
+    def total(column: str, channel: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("channel") == channel, F.col(column))), F.lit(0)).cast("decimal(28,2)")
+
+    totals = sold.groupBy("product_id").agg(*(
+        total(column, channel).alias(f"{channel}_{name}") for channel in ("online", "retail")
+        for column, name in (("price", "revenue"), ("cost", "costs"))))
+    margins = {f"{c}_margin": F.try_divide((F.col(f"{c}_revenue") - F.col(f"{c}_costs")).cast("double"),
+                                           F.col(f"{c}_revenue").cast("double")) for c in ("online", "retail")}
+    return totals.withColumns(margins).select(
+        "product_id", "online_revenue", "online_margin", "retail_revenue", "retail_margin",
+        (F.col("online_margin") - F.col("retail_margin")).alias("margin_gap"))
+
+
+def customer_second_order_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of first-time buyers who order again within 30, 60 and 90 days, per month of their first order.
+
+    A rate is null while some buyers of the month have not had that many days."""
+    orders = cu.orders_from_lines(_clean(spark, data_dir)).select("user_id", "order_ts", "order_id", "order_date")
+    latest = _clean(spark, data_dir).agg(F.max("event_date")).first()[0]
+    place = Window.partitionBy("user_id").orderBy("order_ts", "order_id")
+    firsts = orders.withColumn("place", F.row_number().over(place)).where("place <= 2").groupBy("user_id").agg(
+        F.min("order_date").alias("first"), F.max(F.when(F.col("place") == 2, F.col("order_date"))).alias("second"))
+    gap = F.datediff("second", "first")
+    months = firsts.groupBy(month_start(F.col("first")).alias("month")).agg(
+        F.count("*").alias("buyers"), *(F.count_if(gap <= days).alias(f"within_{days}") for days in (30, 60, 90)))
+    return months.select("month", "buyers", *(
+        F.when(F.datediff(F.lit(latest), F.last_day("month")) >= days, F.col(f"within_{days}") / F.col("buyers")).alias(f"rate_{days}")
+        for days in (30, 60, 90)))
+
+
 def approx_monthly_buyers(spark: SparkSession, data_dir: str,
                           relative_sd: float = 0.01) -> DataFrame:
     """Lines (exact) and distinct buyers (HyperLogLog++, about 1% error) per
@@ -369,3 +409,19 @@ g AS (SELECT lower(trim(local)) AS region, lower(trim(sex)) AS sex,
 SELECT region, sex, revenue, buyers, CAST(revenue AS DOUBLE) / sum(CAST(revenue AS DOUBLE)) OVER () AS share
 FROM g
 """
+
+CHANNEL_MARGIN_SQL = """
+WITH l AS (SELECT DISTINCT * FROM shop_orders
+           WHERE try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') IS NOT NULL),
+s AS (SELECT product_id, lower(trim(channel)) AS ch, price,
+             CASE lower(trim(channel)) WHEN 'online' THEN online_unit_cost WHEN 'retail' THEN retail_unit_cost END AS cost
+      FROM l JOIN order_channels USING (order_id) JOIN product_costs USING (product_id) WHERE price IS NOT NULL),
+t AS (SELECT product_id,
+             coalesce(sum(price) FILTER (ch = 'online'), 0) AS orev, sum(cost) FILTER (ch = 'online') AS oc,
+             coalesce(sum(price) FILTER (ch = 'retail'), 0) AS rrev, sum(cost) FILTER (ch = 'retail') AS rc
+      FROM s WHERE cost IS NOT NULL GROUP BY product_id),
+m AS (SELECT *, CAST(orev - oc AS DOUBLE) / nullif(CAST(orev AS DOUBLE), 0) AS om,
+             CAST(rrev - rc AS DOUBLE) / nullif(CAST(rrev AS DOUBLE), 0) AS rm FROM t)
+SELECT product_id, CAST(orev AS DECIMAL(28,2)) AS online_revenue, om AS online_margin,
+       CAST(rrev AS DECIMAL(28,2)) AS retail_revenue, rm AS retail_margin, om - rm AS margin_gap FROM m
+"""

@@ -9,6 +9,8 @@ folds names before it applies the shop's rules.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +40,11 @@ def members(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate sign-ups into the member table: writes rejected attempts with a
     reason and merges accepted members by name without replacing existing
-    ones; returns the members added by this run."""
+    ones; returns the members added by this run, so a rerun adds and returns none."""
     out_dir = out_dir or run_dir(spark, "member_registry")
     accepted, rejected = rules.validate_signups(read_table(spark, data_dir, "store_signups"))
-    rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected_signups")
-    batch = "signups"
+    batch = uuid.uuid4().hex
+    append_once(spark, rejected, f"{out_dir}/rejected_signups", "signup_id", batch)
     return append_once(spark, accepted, f"{out_dir}/members", "userid", batch)
 
 
@@ -86,12 +88,13 @@ LEDGER_COLUMNS = ["request_id", "date", "username", "amount", "products"]
 
 def order_pricing_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price purchases by member type and append them to the ledger once per
-    request; rejected purchases are written with their reason."""
+    request; rejected purchases are written with their reason. Returns the requests
+    this run added: all on the first run, none when it is repeated."""
     out_dir = out_dir or run_dir(spark, "order_pricing_ledger")
     ledger, rejected = ledger_and_rejects(spark, data_dir)
-    rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected_purchases")
-    written = append_once(spark, ledger.select(*LEDGER_COLUMNS), f"{out_dir}/ledger",
-                          "request_id", "requests")
+    batch = uuid.uuid4().hex
+    append_once(spark, rejected, f"{out_dir}/rejected_purchases", "request_id", batch)
+    written = append_once(spark, ledger.select(*LEDGER_COLUMNS), f"{out_dir}/ledger", "request_id", batch)
     return written.select(*LEDGER_COLUMNS)
 
 

@@ -69,4 +69,5 @@ def append_once(spark: SparkSession, df: DataFrame, table_path: str, key: str,
         new = df.join(held.where(F.col("batch") != batch).select(key), key, "left_anti").transform(materialize)
     new.withColumn("batch", F.lit(batch)).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table_path)
-    return spark.read.parquet(table_path).where(F.col("batch") == batch).drop("batch")
+    schema = T.StructType([*new.schema.fields, T.StructField("batch", T.StringType())])
+    return spark.read.schema(schema).parquet(table_path).where(F.col("batch") == batch).drop("batch")

@@ -22,6 +22,10 @@ SHOP_ORDERS = _schema(
     ("category_code", _S), ("brand", _S), ("price", _MONEY), ("user_id", _L),
     ("age", _I), ("sex", _S), ("local", _S))
 
+ORDER_CHANNELS = _schema(("order_id", _L), ("channel", _S))
+
+PRODUCT_COSTS = _schema(("product_id", _L), ("online_unit_cost", _MONEY), ("retail_unit_cost", _MONEY))
+
 PRICE_TEST_USERS = _schema(
     ("user_id", _L), ("city", _S), ("country", _S), ("lat", _D), ("long", _D))
 
@@ -90,6 +94,8 @@ CHOCOLATE_BARS = _schema(
 
 SCHEMAS: dict[str, T.StructType] = {
     "shop_orders": SHOP_ORDERS,
+    "order_channels": ORDER_CHANNELS,
+    "product_costs": PRODUCT_COSTS,
     "price_test_users": PRICE_TEST_USERS,
     "price_test_visits": PRICE_TEST_VISITS,
     "prescribers": PRESCRIBERS,

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["shop_orders", "price_test_users", "price_test_visits", "prescribers", "job_postings",
+TABLES = ["shop_orders", "order_channels", "product_costs", "price_test_users", "price_test_visits", "prescribers", "job_postings",
           "surgical_cases", "store_catalog", "store_signups", "store_requests",
           "boutique_products", "films", "chocolate_bars"]
 

@@ -65,3 +65,15 @@ def test_approx_price_quantiles_rank_error(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == r[name]]
             assert ranks and min(abs(x - target) for x in ranks) <= max(1, 0.01 * n)
+
+
+def test_channel_margins_match_sql(spark, sf001):
+    assert_matches_sql(shop.channel_margin(spark, sf001), shop.CHANNEL_MARGIN_SQL, sf001)
+
+
+def test_second_order_rates_count_buyers(spark, sf001):
+    rows = {r["month"]: r for r in shop.customer_second_order_rate(spark, sf001).collect()}
+    gaps = shop.second_purchase_gap(spark, sf001).collect()
+    assert sum(r["buyers"] for r in rows.values()) >= sum(r["users"] for r in gaps)
+    assert all(r["rate_30"] is None or r["rate_60"] is None or r["rate_30"] <= r["rate_60"] for r in rows.values())
+    assert rows[max(rows)]["rate_30"] is None

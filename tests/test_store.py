@@ -99,3 +99,22 @@ def test_request_batch_covers_every_request(spark, sf001):
     _, n = duckdb_rows("SELECT count(DISTINCT request_id) FROM store_requests", sf001)
     assert len(out) == n[0][0]
     assert len({r["request_id"] for r in out}) == len(out)
+
+
+def test_registry_and_ledger_can_run_again(spark, sf001, tmp_path):
+    for job, table in ((store.member_registry, "members"), (store.order_pricing_ledger, "ledger")):
+        out = str(tmp_path / table)
+        added = job(spark, sf001, out).count()
+        assert added > 0
+        assert job(spark, sf001, out).count() == 0
+        assert spark.read.parquet(f"{out}/{table}").count() == added
+
+
+def test_later_signups_keep_earlier_members(spark, sf001, tmp_path):
+    signups = spark.read.parquet(f"{sf001}/store_signups.parquet")
+    for day, part in enumerate(("signup_id % 2 = 0", "signup_id % 2 = 1")):
+        signups.where(part).write.parquet(f"{tmp_path}/day{day}/store_signups.parquet")
+    first = store.member_registry(spark, f"{tmp_path}/day0", f"{tmp_path}/out").count()
+    second = store.member_registry(spark, f"{tmp_path}/day1", f"{tmp_path}/out").count()
+    members = spark.read.parquet(f"{tmp_path}/out/members")
+    assert second > 0 and members.count() == first + second == members.select("userid").distinct().count()

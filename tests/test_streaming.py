@@ -28,8 +28,11 @@ def split_table(src_dir: str, dst_dir: str, name: str, parts: int) -> list[str]:
 
 
 def stage(paths, live_dir, upto):
+    """Land the first files in the table's folder."""
     for p in paths[:upto]:
-        target = f"{live_dir}/{os.path.basename(p)}"
+        folder = f"{live_dir}/{os.path.basename(p).split('_part')[0]}.parquet"
+        os.makedirs(folder, exist_ok=True)
+        target = f"{folder}/{os.path.basename(p)}"
         if not os.path.exists(target):
             shutil.copy(p, target)
 
@@ -79,3 +82,12 @@ def test_daily_revenue_stream_matches_batch(spark, sf001, tmp_path):
                          "regexp_full_match(event_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} UTC') "
                          "OR try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') IS NULL", sf001)
     assert spark.read.parquet(f"{out}/quarantine").count() == bad[0][0]
+
+
+def test_stream_starts_with_a_file_without_purchases(spark, sf001, tmp_path, live):
+    requests = spark.read.parquet(f"{sf001}/store_requests.parquet")
+    folder, out = f"{live}/store_requests.parquet", str(tmp_path / "out")
+    requests.where("kind = 'chat'").coalesce(1).write.parquet(folder)
+    assert request_ledger.run(spark, live, out).count() == 0
+    requests.where("kind <> 'chat'").coalesce(1).write.mode("append").parquet(folder)
+    assert_matches_sql(request_ledger.run(spark, live, out), store.ORDER_PRICING_LEDGER_SQL, sf001)
