@@ -29,7 +29,7 @@ from bizlens.session import run_dir
 
 #: No token crosses a single space before a letter or digit, so texts are encoded in pieces cut there.
 PIECE = re.compile(r"(?= [^\W_])")
-CACHED_PIECES = 1_200_000
+CACHED_PIECES = 300_000
 ROWS_AT_ONCE = 256
 BLOCK_IDS = 1 << 18
 SHARD_DOCS = 4000
