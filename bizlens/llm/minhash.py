@@ -2,13 +2,17 @@
 
 A text's word shingles are hashed, and the smallest value under each of many universal hash functions forms its
 signature. The share of equal places in two signatures estimates the Jaccard likeness of their shingle sets.
+
+Texts that agree on a whole band of places are candidates for near duplicates. In each band's bucket they are compared
+with one text, not with each other, and linked where their shingle sets are alike enough. Further rounds compare what
+is still apart with other texts of the bucket, until a round links nothing more.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from bizlens.llm.corpus import read_corpus
+from bizlens.llm.corpus import connected_components, read_corpus, stored
 
 PLACES = 128
 SHINGLE_WORDS = 5
 HASHES_AT_ONCE = 1024
 PART_DOCS = 500
 MOST_PARTS = 4096
+#: 20 bands of 4 places miss a pair of likeness 0.8 once in 38,000 times, and more alike pairs less often.
+BANDS, BAND_PLACES = 20, 4
+LEAST_LIKENESS = 0.8
+#: Up to this number of hashes (8 bytes each) are sent to every executor; more are joined by a shuffle.
+MOST_SENT = 4_000_000
 
 _random = np.random.default_rng(42)
 #: (a, b) of the functions h -> (a * h + b) mod 2**64, of which the upper 32 bits count; a is odd.
@@ -42,11 +51,11 @@ def shingle_hashes(text: str) -> np.ndarray:
     return total ^ total >> np.uint64(29)
 
 
-def signature(text: str) -> np.ndarray:
-    """The smallest value of the text's shingles under each hash function."""
-    hashes, lowest = shingle_hashes(text), np.full(PLACES, np.iinfo(np.uint64).max)
+def signature(text: str, places: int = PLACES) -> np.ndarray:
+    """The smallest value of the text's shingles under each of the first ``places`` hash functions."""
+    hashes, lowest = shingle_hashes(text), np.full(places, np.iinfo(np.uint64).max)
     for i in range(0, len(hashes), HASHES_AT_ONCE):
-        np.minimum(lowest, (hashes[i:i + HASHES_AT_ONCE, None] * FACTORS + SHIFTS).min(axis=0), out=lowest)
+        np.minimum(lowest, (hashes[i:i + HASHES_AT_ONCE, None] * FACTORS[:places] + SHIFTS[:places]).min(axis=0), out=lowest)
     return (lowest >> np.uint64(32)).astype(">u4")
 
 
@@ -55,11 +64,94 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.mean(a == b))
 
 
-def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` as (``id``, ``text``, ``extra``), dealt and sorted so that each partition runs through ascending
-    ids and ends with an ``extra`` copy of the document that follows its last one; the first follows the last.
+def band_hashes(text: str) -> list[int]:
+    """One signed 64-bit hash for each band of the text's signature."""
+    bands = signature(text, BANDS * BAND_PLACES).reshape(BANDS, BAND_PLACES)
+    return np.array([xxh64_intdigest(band.tobytes(), i) for i, band in enumerate(bands)], dtype=np.uint64).view(np.int64).tolist()
+
+
+def jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    """Likeness of two sets given as arrays of unique values; two empty sets are equal."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common / (len(a) + len(b) - common) if len(a) or len(b) else 1.0
+
+
+def alike(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of text hashes whose shingle sets have a Jaccard likeness of at least 0.8.
+
+    ``texts`` has the columns ``text_hash`` and ``text``. Shingles are compared by 32 bits of their hashes.
+    """
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.unique(shingle_hashes(t.as_py()).astype("<u4")).tobytes() for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["text_hash"], pa.array(sets, pa.binary())], ["text_hash", "shingles"])
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = zip(*([np.frombuffer(x.as_py(), dtype="<u4") for x in batch[c]] for c in ("of_a", "of_b")))
+            yield batch.select(["a", "b"]).filter(pa.array([jaccard(*x) >= LEAST_LIKENESS for x in sets], pa.bool_()))
+
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("text_hash")).distinct(), "minhash-candidates")
+    wanted = F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted
+    sets = stored(texts.join(wanted, "text_hash", "left_semi").mapInArrow(shingles, "text_hash long, shingles binary")
+                  .dropDuplicates(["text_hash"]), "minhash-shingles")
+    return pairs.join(sets.select(F.col("text_hash").alias("a"), F.col("shingles").alias("of_a")), "a") \
+        .join(sets.select(F.col("text_hash").alias("b"), F.col("shingles").alias("of_b")), "b") \
+        .select("a", "b", "of_a", "of_b").mapInArrow(verify, "a long, b long")
+
 
-    Null texts are empty and null ids come last. Rows with the same id stand in the order of their text's hash.
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Rows (``id``, ``text_hash``, ``component``), one for each different pair of id and text.
+
+    ``component`` is the smallest id reachable over links between texts of likeness 0.8 or more; equal texts are
+    linked. Null texts are empty, and texts without words are alike. A null id is never the smallest unless its whole
+    group has none. Where three or more different texts share a bucket, a text whose only link is to one of them
+    can stay apart if in no round and band either of the two was the one compared with.
+    """
+    def with_roots(some: DataFrame, roots: DataFrame | None) -> DataFrame:
+        if not roots:
+            return some.withColumn("root", F.col("text_hash"))
+        return some.join(roots, some["text_hash"] == roots["node"], "left") \
+            .select(*some.columns, F.coalesce("root", "text_hash").alias("root"))
+
+    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([band_hashes(t.as_py()) for t in batch["text"]], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["text_hash"], found], ["id", "text_hash", "bands"])
+
+    text = F.coalesce(docs[text_col], F.lit(""))
+    texts = docs.select(docs[id_col].cast("long").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    rows = stored(texts.mapInArrow(bands, "id long, text_hash long, bands array<long>"), "minhash-bands")
+    members = rows.select("text_hash", F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).where("low < high")
+    members = stored(members.join(shared.select("bucket"), "bucket").distinct(), "minhash-buckets")
+    links = roots = tried = None
+    for turn in count():
+        apart = with_roots(members, roots)
+        order = F.xxhash64("text_hash", "bucket", F.lit(turn)) if turn else F.col("text_hash")
+        heads = apart.groupBy("bucket").agg(F.min_by(F.struct("text_hash", "root"), order).alias("head"))
+        pairs = apart.join(heads, "bucket").where("root <> head.root").select(
+            F.least("text_hash", "head.text_hash").alias("a"), F.greatest("text_hash", "head.text_hash").alias("b")).distinct()
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "minhash-pairs")
+        tried = tried.union(pairs) if tried else pairs
+        found = stored(alike(texts, pairs), "minhash-links")
+        if found.isEmpty():
+            break
+        links = links.union(found) if links else found
+        roots = stored(connected_components(links), "minhash-roots")
+    rows = rows.select("id", "text_hash").distinct()
+    rows = with_roots(rows, roots)
+    smallest = rows.groupBy("root").agg(F.min("id").alias("component"))
+    return rows.join(smallest, "root").select("id", "text_hash", "component")
+
+
+def with_next(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` as (``id``, ``text``, ``component``, ``extra``), dealt and sorted so that each partition runs through
+    ascending ids and ends with an ``extra`` copy of the document that follows its last one; the first follows the last.
+
+    ``groups`` comes from ``near_duplicates``. Its rows travel along, each just before the documents it is about, with a
+    null text; so texts are shuffled only once. Null texts of documents are empty and null ids come last. Rows with the
+    same id stand in the order of their text's hash.
     """
     rows = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     parts = min(MOST_PARTS, max(1, round(rows.count() / PART_DOCS)))
@@ -68,20 +160,27 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     bounds = F.array(*(F.lit(b).cast("long") for b in firsts))
     part = F.when(F.col("id").isNull(), len(firsts) - 1).otherwise(F.size(F.filter(bounds, lambda b: b <= F.col("id"))) - 1)
     copies = F.when(F.element_at(bounds, F.col("part") + 1) == F.col("id"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    dealt = rows.withColumn("part", part).select("id", "text", "part", F.explode(copies).alias("extra")) \
+    both = rows.select("id", F.xxhash64("text").alias("text_hash"), "text", F.lit(None).cast("long").alias("component")) \
+        .union(groups.select("id", "text_hash", F.lit(None).cast("string"), "component"))
+    dealt = both.withColumn("part", part).select("*", F.explode(copies).alias("extra")).where("text is not null or not extra") \
         .withColumn("part", F.when(F.col("extra"), F.pmod(F.col("part") - 1, F.lit(len(firsts)))).otherwise(F.col("part")))
     return dealt.repartitionById(len(firsts), "part") \
-        .sortWithinPartitions("extra", F.col("id").asc_nulls_last(), F.xxhash64("text")).select("id", "text", "extra")
+        .sortWithinPartitions("extra", F.col("id").asc_nulls_last(), "text_hash", F.col("text").isNotNull()) \
+        .select("id", "text", "component", "extra")
 
 
 def fingerprint_changes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """How far each document's fingerprint moves when its second half is replaced by the start of the next one."""
+    """How far each document's fingerprint moves when its second half is replaced by the start of the next one, and
+    the smallest id of its group of near duplicates (``component_id``)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        last = component = None
         for batch in batches:
             rows = []
-            for doc_id, text, extra in zip(batch["id"].to_pylist(), batch["text"], batch["extra"].to_pylist()):
+            for doc_id, text, group, extra in zip(batch["id"].to_pylist(), batch["text"], batch["component"].to_pylist(), batch["extra"].to_pylist()):
                 text = text.as_py()
+                if text is None:
+                    component = group
+                    continue
                 own = signature(text)
                 if last:
                     half = len(last[1]) // 2
@@ -90,8 +189,9 @@ def fingerprint_changes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     rows.append({
                         "doc_id": last[0], "n_chars": len(last[1]), "edited_sha256": hashlib.sha256(edited.encode()).hexdigest(),
                         "fingerprint": last[2].tobytes().hex(), "edited_fingerprint": changed.tobytes().hex(),
-                        "near_edited": likeness(last[2], changed), "near_next": likeness(last[2], own)})
-                last = (doc_id, text, own)
+                        "near_edited": likeness(last[2], changed), "near_next": likeness(last[2], own),
+                        "component_id": last[3]})
+                last = (doc_id, text, own, component)
                 if extra:
                     break
             if rows:
@@ -100,11 +200,12 @@ def fingerprint_changes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 return
 
     schema = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), *((c, pa.string()) for c in (
-        "edited_sha256", "fingerprint", "edited_fingerprint")), ("near_edited", pa.float64()), ("near_next", pa.float64())])
-    return with_next(docs, id_col, text_col).mapInArrow(
-        compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+        "edited_sha256", "fingerprint", "edited_fingerprint")), ("near_edited", pa.float64()), ("near_next", pa.float64()), ("component_id", pa.int64())])
+    return with_next(docs, near_duplicates(docs, id_col, text_col), id_col, text_col).mapInArrow(
+        compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, "
+                 "near_next double, component_id long")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MinHash fingerprint of every document and of its edited text, with their likeness."""
+    """MinHash fingerprint of every document and of its edited text, with their likeness and its near-duplicate group."""
     return fingerprint_changes(read_corpus(spark, data_dir))

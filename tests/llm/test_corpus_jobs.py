@@ -202,6 +202,24 @@ def test_fingerprints_follow_edits(docs, texts):
     assert rows[0]["near_next"] == 1 and rows[0]["fingerprint"] == rows[1]["fingerprint"] and rows[1]["near_next"] > 0.8
 
 
+def test_near_duplicates_match_all_pairs(spark, docs, texts):
+    def sets(text):
+        words = (text or "").split()
+        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+    rng = random.Random(8)
+    more = [" ".join(w if rng.random() > 0.01 else "edited" for w in texts[9].split()[:600]) for _ in range(30)]
+    every = [*texts, *more]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(every)] + [(0, every[0]), (None, every[0])], "doc_id long, text string")
+    grams = [sets(t) for t in every]
+    near = [(i, j) for i, a in enumerate(grams) for j, b in enumerate(grams) if a == b or a and len(a & b) >= 0.8 * len(a | b)]
+    want = simhash.settle(len(every), *np.array(near).T)
+    got = [(r["id"], r["component"]) for r in minhash.near_duplicates(table).collect()]
+    assert sorted(g for g in got if g[0] is not None) == list(enumerate(want.tolist())) and (None, 0) in got
+    rows = Counter((r["doc_id"], r["component_id"]) for r in minhash.fingerprint_changes(table).collect())
+    assert rows == Counter([*enumerate(want.tolist()), (0, 0), (None, 0)])
+
+
 def test_empty_tables(spark, empty, tmp_path):
     assert simhash.near_duplicate_groups(empty).count() == repeats.without_repeats(empty).count() == 0
     assert quality.adaptive_quality(empty).count() == pii.redact(empty).count() == mixing.mixed_documents(empty).count() == 0
