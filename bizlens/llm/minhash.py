@@ -76,25 +76,26 @@ def jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return common / (len(a) + len(b) - common) if len(a) or len(b) else 1.0
 
 
-def alike(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of text hashes whose shingle sets have a Jaccard likeness of at least 0.8.
-
-    ``texts`` has the columns ``text_hash`` and ``text``. Shingles are compared by 32 bits of their hashes.
-    """
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Sorted shingle hashes (32 bits each) of the ``texts`` (``text_hash``, ``text``) whose hash is ``wanted``."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [np.unique(shingle_hashes(t.as_py()).astype("<u4")).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["text_hash"], pa.array(sets, pa.binary())], ["text_hash", "shingles"])
 
+    # One row of every text is named, so that copies are neither hashed nor shuffled.
+    wanted = F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted
+    return stored(texts.join(wanted, ["text_hash", "id"], "left_semi").select("text_hash", "text")
+                  .mapInArrow(add, "text_hash long, shingles binary"), "minhash-shingles").dropDuplicates(["text_hash"])
+
+
+def alike(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of text hashes whose shingle sets have a Jaccard likeness of at least 0.8."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = zip(*([np.frombuffer(x.as_py(), dtype="<u4") for x in batch[c]] for c in ("of_a", "of_b")))
-            yield batch.select(["a", "b"]).filter(pa.array([jaccard(*x) >= LEAST_LIKENESS for x in sets], pa.bool_()))
+            both = zip(*([np.frombuffer(x.as_py(), dtype="<u4") for x in batch[c]] for c in ("of_a", "of_b")))
+            yield batch.select(["a", "b"]).filter(pa.array([jaccard(*x) >= LEAST_LIKENESS for x in both], pa.bool_()))
 
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("text_hash")).distinct(), "minhash-candidates")
-    wanted = F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted
-    sets = stored(texts.join(wanted, "text_hash", "left_semi").mapInArrow(shingles, "text_hash long, shingles binary")
-                  .dropDuplicates(["text_hash"]), "minhash-shingles")
     return pairs.join(sets.select(F.col("text_hash").alias("a"), F.col("shingles").alias("of_a")), "a") \
         .join(sets.select(F.col("text_hash").alias("b"), F.col("shingles").alias("of_b")), "b") \
         .select("a", "b", "of_a", "of_b").mapInArrow(verify, "a long, b long")
@@ -122,23 +123,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.coalesce(docs[text_col], F.lit(""))
     texts = docs.select(docs[id_col].cast("long").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     rows = stored(texts.mapInArrow(bands, "id long, text_hash long, bands array<long>"), "minhash-bands")
-    members = rows.select("text_hash", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).where("low < high")
-    members = stored(members.join(shared.select("bucket"), "bucket").distinct(), "minhash-buckets")
+    once = rows.groupBy("text_hash").agg(F.min_by("bands", F.struct(F.col("id").isNull(), "id")).alias("bands"),
+                                         F.min("id").alias("id"))
+    members = once.select("text_hash", "id", F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1").select("bucket")
+    members = stored(members.join(shared, "bucket"), "minhash-buckets")
+    sets = shingle_sets(texts, members.select("text_hash", "id").distinct())
     links = roots = tried = None
     for turn in count():
-        apart = with_roots(members, roots)
-        order = F.xxhash64("text_hash", "bucket", F.lit(turn)) if turn else F.col("text_hash")
+        apart = with_roots(members.select("text_hash", "bucket"), roots)
+        order = F.xxhash64("text_hash", "bucket", F.lit(turn)) if turn > 1 else F.col("text_hash") if turn else F.bitwise_not("text_hash")
         heads = apart.groupBy("bucket").agg(F.min_by(F.struct("text_hash", "root"), order).alias("head"))
-        pairs = apart.join(heads, "bucket").where("root <> head.root").select(
-            F.least("text_hash", "head.text_hash").alias("a"), F.greatest("text_hash", "head.text_hash").alias("b")).distinct()
+        met = apart.join(heads, "bucket").where("root <> head.root").groupBy("text_hash", F.col("head.text_hash").alias("head")).count()
+        if not turn:  # most texts are settled by the text they meet most often
+            met = met.groupBy("text_hash").agg(F.max_by("head", F.struct("count", "head")).alias("head"))
+        pairs = met.select(F.least("text_hash", "head").alias("a"), F.greatest("text_hash", "head").alias("b")).distinct()
         pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "minhash-pairs")
         tried = tried.union(pairs) if tried else pairs
-        found = stored(alike(texts, pairs), "minhash-links")
-        if found.isEmpty():
+        found = stored(alike(sets, pairs), "minhash-links")
+        if turn and found.isEmpty():
             break
         links = links.union(found) if links else found
-        roots = stored(connected_components(links), "minhash-roots")
+        roots = connected_components(links)
     rows = rows.select("id", "text_hash").distinct()
     rows = with_roots(rows, roots)
     smallest = rows.groupBy("root").agg(F.min("id").alias("component"))
