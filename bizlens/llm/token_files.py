@@ -27,9 +27,12 @@ from bizlens.llm.corpus import read_corpus, stored
 from bizlens.llm.shared_files import new_file, open_file
 from bizlens.session import run_dir
 
-#: No token crosses a single space before a letter or digit, so texts are encoded in pieces cut there.
-PIECE = re.compile(r"(?= [^\W_])")
-CACHED_PIECES = 300_000
+#: No token crosses the border before a space, unless white space stands on both sides of that space. Texts are
+#: encoded in pieces cut at spaces; those with such a run are only cut before a single space and a letter or digit.
+SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
+WORD_START = re.compile(r" (?=[^\W_])")
+CACHED_PIECES = 500_000
+PIECES_AT_ONCE = 20_000
 ROWS_AT_ONCE = 256
 BLOCK_IDS = 1 << 18
 SHARD_DOCS = 4000
@@ -37,7 +40,10 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
 class PieceIds(dict):
-    """Token ids of text pieces as little-endian numbers of ``dtype``, kept while a worker lives."""
+    """Token ids of text pieces as little-endian numbers of ``dtype``, kept while a worker lives.
+
+    A key is the text of a piece without the space before it. The tokenizer must be a byte-level one.
+    """
 
     def __init__(self, path: str):
         super().__init__()
@@ -46,15 +52,41 @@ class PieceIds(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        vocabulary, added = self.tokenizer.get_vocab(), self.tokenizer.get_added_tokens_decoder()
+        #: Bytes of text behind each id: byte-level tokens are written with one character for each byte.
+        self.widths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, i in vocabulary.items():
+            self.widths[i] = len(token.encode()) if i in added else len(token)
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, dtype=self.dtype).tobytes() for x in found]
+
+    def add(self, pieces: list[str]) -> None:
+        """Encode new pieces as one text, which costs far less than one by one, and cut the ids where pieces end."""
+        data = self.ids([" " + " ".join(pieces)])[0]
+        reached = np.cumsum(self.widths[np.frombuffer(data, dtype=self.dtype)])
+        ends = np.cumsum([len(p.encode()) + 1 for p in pieces])
+        cuts = np.searchsorted(reached, ends)
+        if reached[-1] != ends[-1] or not np.array_equal(reached[cuts], ends):
+            raise ValueError("the tokenizer is not a byte-level one that keeps words apart")
+        start = 0
+        for piece, end in zip(pieces, ((cuts + 1) * np.dtype(self.dtype).itemsize).tolist()):
+            self[piece] = data[start:end]
+            start = end
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        pieces = [PIECE.split(t or "") for t in texts]
+        pieces = [WORD_START.split(t) if SPACE_RUN.search(t) else t.split(" ") for t in (t or "" for t in texts)]
+        starts = self.ids([text.pop(0) for text in pieces])
         if len(self) > CACHED_PIECES:
             self.clear()
-        new = list({p for text in pieces for p in text} - self.keys())
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[piece] = np.array(found.ids, dtype=self.dtype).tobytes()
-        return [b"".join(map(self.__getitem__, text)) for text in pieces]
+        new = set().union(*pieces) - self.keys()
+        spaced = [p for p in new if not p or p[0].isspace()]
+        self.update(zip(spaced, self.ids([" " + p for p in spaced])))
+        new = list(new.difference(spaced))
+        for i in range(0, len(new), PIECES_AT_ONCE):
+            self.add(new[i:i + PIECES_AT_ONCE])
+        return [start + b"".join(map(self.__getitem__, text)) for start, text in zip(starts, pieces)]
 
 
 @cache
@@ -128,7 +160,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
 
     dtype = piece_ids(tokenizer).dtype
     rows = docs.select(docs[id_col].cast("long").alias("id"), F.xxhash64(docs[text_col]).alias("place"), docs[text_col].alias("text"))
-    encoded = stored(rows.mapInArrow(encode, "id long, place long, ids binary"), "token-ids")
+    encoded = stored(rows.mapInArrow(encode, "id long, place long, ids binary"), "token-ids", "zstd")
     uses = encoded.select("ids").mapInArrow(count, "id long, uses long").groupBy("id").agg(F.sum("uses").alias("uses")).collect()
     id_of = np.array([r["id"] for r in sorted(uses, key=lambda r: (-r["uses"], r["id"]))] or [end_id], dtype="<u4")
     rank_of = np.zeros(int(id_of.max()) + 1, dtype="<u4")
