@@ -3,16 +3,17 @@
 A text's word shingles are hashed, and the smallest value under each of many universal hash functions forms its
 signature. The share of equal places in two signatures estimates the Jaccard likeness of their shingle sets.
 
-Texts that agree on a whole band of places are candidates for near duplicates. In each band's bucket they are compared
-with one text, not with each other, and linked where their shingle sets are alike enough. Further rounds compare what
-is still apart with other texts of the bucket, until a round links nothing more.
+Texts that agree on a whole band of places are candidates for near duplicates. In each band's bucket they are first
+compared with one text, not with each other, and linked where their shingle sets are alike enough; this settles large
+groups with few comparisons. What is still apart then is joined on the rarest shingles, of which alike texts always
+share one, so that every link between candidates is found.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,12 @@ BANDS, BAND_PLACES = 20, 4
 LEAST_LIKENESS = 0.8
 #: Up to this number of hashes (8 bytes each) are sent to every executor; more are joined by a shuffle.
 MOST_SENT = 4_000_000
+#: Rounds that compare a bucket's texts with a single one before all that is left apart is joined.
+HEAD_ROUNDS = 3
+#: Shingles are counted in so many slots; slots that several share only make the order by frequency less sharp.
+SLOTS = 1 << 21
+#: A shingle is joined in several parts if more than this number of longer texts have it among their rarest.
+SALT_ROWS = 2000
 
 _random = np.random.default_rng(42)
 #: (a, b) of the functions h -> (a * h + b) mod 2**64, of which the upper 32 bits count; a is odd.
@@ -101,13 +108,60 @@ def alike(sets: DataFrame, pairs: DataFrame) -> DataFrame:
         .select("a", "b", "of_a", "of_b").mapInArrow(verify, "a long, b long")
 
 
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """The rarest shingles of each text of ``sets`` (``text_hash``, ``root``, ``shingles``) that other texts may have too.
+
+    Rows (``text_hash``, ``root``, ``size``, ``place``, ``shingle``); ``place`` counts from the rarest shingle of the
+    text. If a text of n shingles is alike (0.8) to one that is no longer, they share one of its first n // 5 + 1.
+    """
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots, found = np.unique(np.frombuffer(b"".join(batch["shingles"].to_pylist()), dtype="<u4") % SLOTS, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(found)], ["slot", "n"])
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, shingles in enumerate(batch["shingles"]):
+                own = np.frombuffer(shingles.as_py(), dtype="<u4")
+                often = frequency[own % SLOTS]
+                first = np.lexsort((own, often))[:len(own) // 5 + 1]
+                places = np.flatnonzero(often[first] > 1)
+                yield pa.RecordBatch.from_arrays([
+                    *(pa.repeat(batch[c][i], len(places)) for c in ("text_hash", "root")), pa.repeat(pa.scalar(len(own), pa.int32()), len(places)),
+                    pa.array(places.astype(np.int32)), pa.array(own[first[places]].view(np.int32))], ["text_hash", "root", "size", "place", "shingle"])
+
+    counts = sets.select("shingles").mapInArrow(tally, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(SLOTS, dtype=np.uint32)
+    frequency[counts["slot"].to_numpy()] = np.minimum(counts["n"].to_numpy(), np.iinfo(np.uint32).max)
+    return stored(sets.select("text_hash", "root", "shingles").mapInArrow(
+        pick, "text_hash long, root long, size int, place int, shingle int"), "minhash-rare")
+
+
+def possible_links(sets: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts with different ``root``, among them all with a likeness of 0.8 or more.
+
+    The shorter of two alike texts shares one of its first n // 9 + 1 shingles with the longer one, as both have at
+    least 8/9 of its n shingles in common. For their rarest common shingle, enough shingles must follow in both.
+    """
+    rare = rare_shingles(sets)
+    shorter = F.col("place") <= F.floor(F.col("size") / 9)
+    keys = rare.groupBy("shingle").agg(F.count("*").alias("n"), F.count_if(shorter).alias("n_shorter"), F.min("root").alias("low"), F.max("root").alias("high")) \
+        .where("n_shorter > 0 and low < high").select("shingle", F.ceil(F.col("n") / SALT_ROWS).cast("int").alias("salts"))
+    rare = rare.join(keys, "shingle")
+    x = rare.where(shorter).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).alias("x")
+    y = rare.withColumn("salt", F.pmod(F.xxhash64("text_hash"), F.col("salts")).cast("int")).alias("y")
+    return x.join(y, ["shingle", "salt"]).where(
+        "x.root <> y.root and (x.size < y.size or x.size = y.size and x.text_hash < y.text_hash) and 5 * x.size >= 4 * y.size "
+        "and 9 * least(x.size - x.place, y.size - y.place) >= 4 * (x.size + y.size)") \
+        .select(F.least("x.text_hash", "y.text_hash").alias("a"), F.greatest("x.text_hash", "y.text_hash").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (``id``, ``text_hash``, ``component``), one for each different pair of id and text.
 
     ``component`` is the smallest id reachable over links between texts of likeness 0.8 or more; equal texts are
     linked. Null texts are empty, and texts without words are alike. A null id is never the smallest unless its whole
-    group has none. Where three or more different texts share a bucket, a text whose only link is to one of them
-    can stay apart if in no round and band either of the two was the one compared with.
+    group has none. Every pair of texts that share a bucket is linked if it is alike.
     """
     def with_roots(some: DataFrame, roots: DataFrame | None) -> DataFrame:
         if not roots:
@@ -126,11 +180,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     once = rows.groupBy("text_hash").agg(F.min_by("bands", F.struct(F.col("id").isNull(), "id")).alias("bands"),
                                          F.min("id").alias("id"))
     members = once.select("text_hash", "id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1").select("bucket")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
     members = stored(members.join(shared, "bucket"), "minhash-buckets")
     sets = shingle_sets(texts, members.select("text_hash", "id").distinct())
     links = roots = tried = None
-    for turn in count():
+    for turn in range(HEAD_ROUNDS):
         apart = with_roots(members.select("text_hash", "bucket"), roots)
         order = F.xxhash64("text_hash", "bucket", F.lit(turn)) if turn > 1 else F.col("text_hash") if turn else F.bitwise_not("text_hash")
         heads = apart.groupBy("bucket").agg(F.min_by(F.struct("text_hash", "root"), order).alias("head"))
@@ -145,6 +199,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             break
         links = links.union(found) if links else found
         roots = connected_components(links)
+    # Buckets of two texts are settled: their only pair has been compared.
+    apart = with_roots(members.where("texts > 2").select("text_hash", "bucket"), roots)
+    mixed = apart.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+    left = apart.join(mixed, "bucket", "left_semi").select("text_hash", "root").distinct()
+    pairs = possible_links(stored(sets.join(left, "text_hash"), "minhash-apart")).join(tried, ["a", "b"], "left_anti")
+    found = stored(alike(sets, stored(pairs, "minhash-pairs")), "minhash-links")
+    if not found.isEmpty():
+        roots = connected_components(links.union(found))
     rows = rows.select("id", "text_hash").distinct()
     rows = with_roots(rows, roots)
     smallest = rows.groupBy("root").agg(F.min("id").alias("component"))

@@ -220,6 +220,17 @@ def test_near_duplicates_match_all_pairs(spark, docs, texts):
     assert rows == Counter([*enumerate(want.tolist()), (0, 0), (None, 0)])
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    # Invented pages: any two have a likeness of 0.77, and each of the last 40 has one of 0.82 with a single other page.
+    rng = random.Random(5)
+    template = " ".join(f"menu{i}" for i in range(280))
+    own = [[f"w{rng.randrange(10**9)}" for _ in range(42)] for _ in range(300)]
+    own += [words[:10] + [f"v{rng.randrange(10**9)}" for _ in range(32)] for words in own[:40]]
+    docs = spark.createDataFrame([(i, f"{template} {' '.join(words)}") for i, words in enumerate(own)], "doc_id long, text string")
+    found = {r["id"]: r["component"] for r in minhash.near_duplicates(docs).collect()}
+    assert found == {i: i if i < 300 else i - 300 for i in range(340)}
+
+
 def test_empty_tables(spark, empty, tmp_path):
     assert simhash.near_duplicate_groups(empty).count() == repeats.without_repeats(empty).count() == 0
     assert quality.adaptive_quality(empty).count() == pii.redact(empty).count() == mixing.mixed_documents(empty).count() == 0
