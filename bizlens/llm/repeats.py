@@ -17,14 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.llm.corpus import read_corpus, stored
 
 LENGTH = 200
 PREFIX = 50
-GROUP_ROWS = 1000
+HALF = (LENGTH - PREFIX) // 2
 _random = np.random.default_rng(7)
 BYTE_VALUES = _random.integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
@@ -91,26 +91,6 @@ def blocks(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         yield (lowest[starts], _hashes(sums, starts, ends + LENGTH - 1), starts + begin, ends - starts, np.isin(lowest[starts], recurring))
 
 
-def repeated_windows(texts: list[bytes], bucket: np.ndarray, buckets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Runs (text, start, end) of bytes covered by windows that occur at two places in ``texts``.
-
-    Only windows whose hash falls into the text's ``bucket`` of so many ``buckets`` are looked at.
-    """
-    starts = [np.arange(len(t) - LENGTH + 1) for t in texts]
-    found = np.concatenate([_hashes(_sums(np.frombuffer(t, dtype=np.uint8)), at, at + LENGTH) for t, at in zip(texts, starts)])
-    owner = np.repeat(np.arange(len(texts)), [len(at) for at in starts])
-    offset = np.concatenate(starts)
-    mine = np.flatnonzero(found % buckets[owner] == bucket[owner])
-    order = mine[np.argsort(found[mine], kind="stable")]
-    same = found[order][1:] == found[order][:-1]
-    again = np.sort(order[np.r_[False, same] | np.r_[same, False]])
-    if not len(again):
-        return
-    first = np.flatnonzero(np.r_[True, (np.diff(again) != 1) | (np.diff(owner[again]) != 0)])
-    last = np.r_[first[1:], len(again)] - 1
-    yield from zip(owner[again[first]].tolist(), offset[again[first]].tolist(), (offset[again[last]] + LENGTH).tolist())
-
-
 def _text_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(docs[text_col], F.lit(""))
     return docs.select(docs[id_col].cast("long").alias("id"), F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"), text.alias("text"))
@@ -120,62 +100,90 @@ def _bytes_of(texts: pa.Array) -> Iterator[np.ndarray]:
     return (np.frombuffer(t.as_buffer(), dtype=np.uint8) for t in texts)
 
 
+def _with_texts(rows: DataFrame, compared: DataFrame, *more: str) -> DataFrame:
+    """Texts with the ``compared`` blocks (``rank``, ``whole``, ``at``) to read from them.
+
+    ``at`` names one row of ``rows`` by its text and id, so that further copies of a text add nothing.
+    """
+    wanted = compared.groupBy(F.col("at.a").alias("w_a"), F.col("at.b").alias("w_b"), F.col("at.id").alias("w_id")).agg(
+        F.collect_list(F.struct("rank", "whole", "at.start", "at.windows", *more)).alias("wanted"))
+    named = (F.col("a") == F.col("w_a")) & (F.col("b") == F.col("w_b")) & F.col("id").eqNullSafe(F.col("w_id"))
+    return rows.join(wanted, named).select("text", "wanted")
+
+
+def _block_rows(block: dict, starts: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    keys = {c: pa.repeat(pa.scalar(block[c], pa.int64()), len(starts)) for c in ("rank", "whole")}
+    return pa.RecordBatch.from_pydict(keys | {"from": pa.array(starts.astype(np.int32))} | {c: pa.array(v) for c, v in more.items()})
+
+
+def possible_windows(rows: DataFrame, compared: DataFrame) -> DataFrame:
+    """The ``compared`` blocks with ``ranges`` of windows outside which none occurs twice.
+
+    Equal windows also agree on the 75 bytes before or after their smallest string, so only windows around a
+    string that recurs with these are possible.
+    """
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data, asked in zip(_bytes_of(batch["text"]), batch["wanted"].to_pylist()):
+                for x in asked:
+                    sums = _sums(data[x["start"]:x["start"] + x["windows"] + LENGTH - 1])
+                    at = np.arange(len(sums) - PREFIX)
+                    at = np.flatnonzero(_hashes(sums, at, at + PREFIX).view(np.int64) == x["rank"])
+                    before, after = at[at >= HALF] - HALF, at[at + PREFIX + HALF < len(sums)]
+                    strings = np.r_[before, after]
+                    yield _block_rows(x, np.r_[before - HALF, after - HALF], string=_hashes(sums, strings, strings + PREFIX + HALF).view(np.int64))
+
+    found = stored(_with_texts(rows, compared).mapInArrow(extend, "rank long, whole long, from int, string long"), "repeat-strings")
+    again = found.groupBy("rank", "string").agg(F.count("*").alias("n")).where("n > 1").select("rank", "string")
+    ranges = found.join(again, ["rank", "string"], "left_semi").groupBy("rank", "whole").agg(F.collect_set("from").alias("ranges"))
+    return compared.join(ranges, ["rank", "whole"])
+
+
+def block_windows(rows: DataFrame, compared: DataFrame) -> DataFrame:
+    """Windows of the ``compared`` blocks (``rank``, ``whole``, ``at``, ``ranges``): (``rank``, ``whole``, ``from``, ``window``)."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data, asked in zip(_bytes_of(batch["text"]), batch["wanted"].to_pylist()):
+                for x in asked:
+                    possible = np.zeros(x["windows"], dtype=bool)
+                    for first in x["ranges"]:
+                        possible[max(0, first):max(0, first + HALF + 1)] = True
+                    at = np.flatnonzero(possible)
+                    sums = _sums(data[x["start"]:x["start"] + x["windows"] + LENGTH - 1])
+                    yield _block_rows(x, at, window=_hashes(sums, at, at + LENGTH).view(np.int64))
+
+    return _with_texts(rows, compared, "ranges").mapInArrow(cut, "rank long, whole long, from int, window long")
+
+
+def repeated_runs(windows: DataFrame) -> DataFrame:
+    """Runs of bytes (``rank``, ``whole``, ``from``, ``to``) covered by ``windows`` that occur at two places."""
+    again = windows.groupBy("rank", "window").agg(F.count("*").alias("n")).where("n > 1").select("rank", "window")
+    place = F.dense_rank().over(Window.partitionBy("rank", "whole").orderBy("from"))
+    return windows.join(again, ["rank", "window"], "left_semi").withColumn("run", F.col("from") - place) \
+        .groupBy("rank", "whole", "run").agg(F.min("from").alias("from"), (F.max("from") + LENGTH).alias("to")).drop("run")
+
+
 def repeated_spans(rows: DataFrame) -> DataFrame:
-    """Spans of repeated bytes for each text: (``a``, ``b``, ``spans``), of ``rows`` (``a``, ``b``, ``text``)."""
+    """Spans of repeated bytes for each text: (``a``, ``b``, ``spans``), of ``rows`` (``id``, ``a``, ``b``, ``text``)."""
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, data in enumerate(_bytes_of(batch["text"])):
                 for ranks, whole, starts, windows, again in blocks(data):
-                    keys = [pa.repeat(batch[c][i], len(ranks)) for c in ("a", "b")]
+                    keys = [pa.repeat(batch[c][i], len(ranks)) for c in ("id", "a", "b")]
                     yield pa.RecordBatch.from_arrays([
                         *keys, pa.array(ranks.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(starts),
                         pa.array(windows.astype(np.int32)), pa.array(again)], names)
 
-    names = ["a", "b", "rank", "whole", "start", "windows", "again"]
-    ranked = stored(rows.select("a", "b", "text").mapInArrow(
-        rank, "a long, b long, rank long, whole long, start long, windows int, again boolean"), "repeat-ranks")
+    names = ["id", "a", "b", "rank", "whole", "start", "windows", "again"]
+    ranked = stored(rows.select("id", "a", "b", "text").mapInArrow(
+        rank, "id long, a long, b long, rank long, whole long, start long, windows int, again boolean"), "repeat-ranks")
     shared = ranked.groupBy("rank").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"), F.max("again").alias("again")) \
         .where("n > 1 or again").select("rank", (F.col("again") | (F.col("low") < F.col("high"))).alias("open"))
     left = stored(ranked.drop("again").join(shared, "rank"), "repeat-candidates")
 
-    distinct = left.groupBy("rank", "whole", "open").agg(F.count("*").alias("n"), F.min(F.struct("a", "b", "start", "windows")).alias("at"))
+    distinct = left.groupBy("rank", "whole", "open").agg(F.count("*").alias("n"), F.min(F.struct("a", "b", "id", "start", "windows")).alias("at"))
     settled = distinct.where("n > 1").select("rank", "whole", F.lit(0).alias("from"), (F.col("at.windows") + LENGTH - 1).alias("to"))
-    compared = distinct.where("open")
-    groups = compared.groupBy("rank").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("buckets"))
-    wanted = compared.join(groups, "rank").groupBy("at.a", "at.b").agg(
-        F.collect_list(F.struct("rank", "whole", "buckets", "at.start", "at.windows")).alias("wanted"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for data, asked in zip(_bytes_of(batch["text"]), batch["wanted"].to_pylist()):
-                for x in asked:
-                    x["context"] = data[x["start"]:x["start"] + x["windows"] + LENGTH - 1].tobytes()
-                yield pa.RecordBatch.from_pylist(asked, pa.schema([
-                    ("rank", pa.int64()), ("whole", pa.int64()), ("buckets", pa.int32()), ("context", pa.binary())]))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for row in batch.to_pylist():
-                if size > STEP // 2 and (row["rank"], row["bucket"]) != (held[-1]["rank"], held[-1]["bucket"]):
-                    yield from settle_held(held)
-                    held, size = [], 0
-                held.append(row)
-                size += len(row["context"])
-        if held:
-            yield from settle_held(held)
-
-    def settle_held(held: list[dict]) -> Iterator[pa.RecordBatch]:
-        bucket, buckets = (np.array([r[c] for r in held], dtype=np.uint64) for c in ("bucket", "buckets"))
-        found = [(held[i]["rank"], held[i]["whole"], start, end) for i, start, end in repeated_windows([r["context"] for r in held], bucket, buckets)]
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
-                                             ["rank", "whole", "from", "to"])
-
-    contexts = rows.join(wanted, ["a", "b"]).select("text", "wanted").mapInArrow(cut, "rank long, whole long, buckets int, context binary")
-    dealt = contexts.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1))).repartition("rank", "bucket") \
-        .sortWithinPartitions("rank", "bucket")
-    repeated = settled.union(dealt.mapInArrow(compare, "rank long, whole long, from int, to int"))
+    repeated = settled.union(repeated_runs(block_windows(rows, possible_windows(rows, distinct.where("open")))))
     spans = left.select("a", "b", "start", "rank", "whole").distinct().join(repeated, ["rank", "whole"]).select(
         "a", "b", F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")).alias("span"))
     return spans.groupBy("a", "b").agg(F.sort_array(F.collect_set("span")).alias("spans"))

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bizlens.llm import (minhash, mixing, packing, pii, quality, repeats, simhash, token_files,
                          toxicity, warc)
@@ -81,6 +82,14 @@ def test_repeats_match_byte_by_byte_search(docs, texts):
         assert len(row["removed"]) == len(re.findall(b"\0+", bytes(keep)))
 
 
+def test_copies_add_no_windows_to_compare(spark):
+    text = sentence(random.Random(3), 60)
+    rows = repeats._text_rows(spark.createDataFrame([(i, text) for i in range(50)], "doc_id long, text string"), "doc_id", "text")
+    block = rows.groupBy().agg(F.min(F.struct("a", "b", "id", F.lit(10).alias("start"), F.lit(30).alias("windows"))).alias("at")) \
+        .select(F.lit(1).alias("rank"), F.lit(2).alias("whole"), "at", F.array(F.lit(-5)).alias("ranges"))
+    assert repeats.block_windows(rows, block).count() == 30
+
+
 def test_measures_match_plain_python(docs, texts):
     for row in quality.text_measures(docs, keep=("doc_id",)).collect():
         text = texts[row["doc_id"]] or ""
