@@ -8,6 +8,9 @@ lies far outside the middle half of its group.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,9 @@ WORD_BREAK = r"[ \x09-\x0D]++"
 WINDOW_WORDS = 8
 SKETCH_SIZE = 1000
 #: A measure may exceed its group's upper quartile by FENCE interquartile ranges, each range counted as this at least.
-LEAST_RANGE = {"symbol_share": 0.01, "repeat_share": 0.1, "word_length": 0.5}
+LEAST_RANGE = {"symbol_share": 0.01, "repeat_share": 0.05, "dup_line_share": 0.1, "word_length": 0.5}
+#: These may also not fall as far below the lower quartile.
+TWO_SIDED = ("word_length",)
 FENCE = 3.0
 #: Groups of fewer documents use the thresholds of their language.
 LEAST_GROUP = 100
@@ -44,7 +49,7 @@ def _covered(starts: Column) -> Column:
 
 
 def text_measures(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """The columns ``keep`` with ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
+    """The columns ``keep`` with ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines``, ``n_dup_lines`` and ``n_repeat_words``.
 
     A null text measures 0 everywhere. Windows of eight words are hashed by doubling: the hash of 2, 4 and
     then 8 words comes from two hashes of half as many.
@@ -55,7 +60,7 @@ def text_measures(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...]
         F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^ \x09-\x0D]")).alias("_lines"))
     out = out.select(
         *keep, F.size("_words").cast("long").alias("n_words"), F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        "n_symbols", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        "n_symbols", F.size("_lines").cast("long").alias("n_lines"), (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"))
     for distance in (1, 2, 4):
         out = out.withColumn("_hashes", _pairs(F.col("_hashes"), distance))
@@ -67,11 +72,12 @@ def text_measures(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...]
 
 
 def _limits() -> list[Column]:
-    """Upper limit of every measure, from the sketch in the column of its name."""
-    def limit(name: str) -> Column:
+    """Upper limit of every measure and lower limit of some, from the sketch in the column of its name."""
+    def limits(name: str) -> list[Column]:
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        return (high + FENCE * F.greatest(high - low, F.lit(LEAST_RANGE[name]))).alias(f"{name}_limit")
-    return [limit(name) for name in LEAST_RANGE]
+        reach = FENCE * F.greatest(high - low, F.lit(LEAST_RANGE[name]))
+        return [(high + reach).alias(f"{name}_limit"), *([(low - reach).alias(f"{name}_floor")] if name in TWO_SIDED else [])]
+    return [limit for name in LEAST_RANGE for limit in limits(name)]
 
 
 def adaptive_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -87,6 +93,7 @@ def adaptive_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     measured = stored(text_measures(rows, keep=("id", "lang", "source")).withColumns({
         "base_failed": (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > round(100 * most_repeats) * F.col("n_words")),
         "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
+        "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "repeat_share": F.col("n_repeat_words") / words, "word_length": F.col("word_chars") / words}), "quality")
 
     groups = measured.where("not base_failed").groupBy("lang", "source").agg(
@@ -97,8 +104,8 @@ def adaptive_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     by_lang = languages.select(F.col("lang").alias("l_lang"), F.struct(*_limits()).alias("merged"))
     judged = measured.join(by_group, F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source")), "left") \
         .join(by_lang, F.col("lang").eqNullSafe(F.col("l_lang")), "left").withColumn("limits", F.coalesce("own", "merged"))
-    within = [F.col(c) <= F.col(f"limits.{c}_limit") for c in LEAST_RANGE]
-    return judged.withColumn("kept", ~F.col("base_failed") & within[0] & within[1] & within[2]) \
+    within = [F.col(c) <= F.col(f"limits.{c}_limit") for c in LEAST_RANGE] + [F.col(c) >= F.col(f"limits.{c}_floor") for c in TWO_SIDED]
+    return judged.withColumn("kept", reduce(and_, within, ~F.col("base_failed"))) \
         .select(*measured.columns, "kept")
 
 

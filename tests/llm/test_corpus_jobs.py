@@ -106,6 +106,17 @@ def test_outliers_of_a_group_are_dropped(spark):
     assert all(kept[i] == (i % 50 != 0) for i in kept)
 
 
+def test_repeats_and_short_words_are_judged_by_their_group(spark):
+    rng = random.Random(4)
+    passage = sentence(rng, 10)
+    # Made up for the test: a quarter of the words repeated, a short line repeated between others, single letters.
+    odd = [f"{passage} {sentence(rng, 60)} {passage}", "\n".join(f"{sentence(rng, 3)}\nRead more" for _ in range(20)),
+           " ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(80))]
+    rows = [(i, t, "en", "a", 0, "", 0) for i, t in enumerate([*odd, *(sentence(rng, 60) for _ in range(300))])]
+    found = quality.adaptive_quality(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert not any(r["base_failed"] for r in found) and {r["id"] for r in found if not r["kept"]} == {0, 1, 2}
+
+
 def test_toxic_words_are_learned_and_generalize():
     rng = random.Random(2)
     # Insults made up for the test; the held-out texts use another ending of the same stem.
