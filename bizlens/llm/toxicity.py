@@ -30,6 +30,8 @@ FRAME = bytes(range(1, 9)) + bytes(range(14, 30))
 LARGEST_GAIN = 13
 LEAST_GAIN = 3
 CACHED_WORDS = 400_000
+#: The ordinary dictionary has as many words as the toxic one, but this number at least.
+LEAST_ORDINARY = 80
 
 
 def words_of(text: str | None) -> list[str]:
@@ -74,8 +76,12 @@ class ToxicityModel:
         return lambda text: float(1 / (1 + math.exp(-np.clip(gains.features(text) @ weights, -30, 30))))
 
 
-def fit_toxicity(texts: list[str | None], toxic: list[int], dictionary_words: int = 80) -> ToxicityModel:
-    """Build both dictionaries from labelled texts and calibrate the scores on the same texts."""
+def fit_toxicity(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
+    """Build both dictionaries from labelled texts and calibrate the scores on the same texts.
+
+    Copies of a text with the same label count once.
+    """
+    texts, toxic = zip(*dict.fromkeys(zip(texts, toxic))) if texts else ((), ())
     found, docs = (Counter(), Counter()), Counter(toxic)
     if len(docs) < 2:
         return ToxicityModel()
@@ -90,8 +96,8 @@ def fit_toxicity(texts: list[str | None], toxic: list[int], dictionary_words: in
         return (in_toxic / docs[1] - in_ordinary / docs[0]) / error if error else 0.0
 
     marked = {w: contrast(w) for w, n in found[1].items() if n >= 5}
-    marking = sorted((w for w, c in marked.items() if c > 5), key=lambda w: (marked[w], w))[-dictionary_words:]
-    ordinary = sorted(found[0].keys() - set(marking), key=lambda w: (found[0][w], w))[-dictionary_words:]
+    marking = sorted((w for w, c in marked.items() if c > 5), key=lambda w: (marked[w], w))
+    ordinary = sorted(found[0].keys() - set(marking), key=lambda w: (found[0][w], w))[-max(LEAST_ORDINARY, len(marking)):]
     dictionaries = [" ".join(["", *words, ""]).encode() + FRAME for words in (ordinary, marking)]
     gains = Gains(*dictionaries)
     return ToxicityModel(*dictionaries, tuple(_logistic(np.array([gains.features(t) for t in texts]), np.array(toxic))))

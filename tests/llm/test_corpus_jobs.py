@@ -128,6 +128,16 @@ def test_toxic_words_are_learned_and_generalize():
     assert toxicity.fit_toxicity(["a"], [1]).scorer()("a") == 0
 
 
+def test_every_marking_word_counts_and_copies_count_once():
+    rng = random.Random(6)
+    # Insults and a copied text made up for the test.
+    insults, copied = (["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(n)] for n in (120, 200))
+    train = [(f"{sentence(rng, 30)} {' '.join(rng.sample(insults, 12)) if i % 2 else ''}", i % 2) for i in range(1000)]
+    model = toxicity.fit_toxicity(*map(list, zip(*train, *[(" ".join(copied), 1)] * 250)))
+    words = set(toxicity.words_of(model.toxic.decode()))
+    assert words >= set(insults) and not words & set(copied)
+
+
 def test_personal_data_spans_and_redaction(spark):
     # Addresses and numbers made up for the test.
     rows = ["mail a.b@c-d.org, now", "at 10.0.0.1 or 999.1.1.1", "card 4111 1111 1111 1111.", "call +1 (555) 010-9999 now", None, "", "😀 x@y.zz", "1" * 5000]
