@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.hashing import hash_fold
-from bizlens.operators import linear, tuning
+from bizlens.operators import linear, pruning, tuning
 from bizlens.session import run_dir
 from bizlens.sources.tables import read_table
 
@@ -91,17 +91,16 @@ def chocolate_pca(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 TREE_CATEGORICAL = ["Company", "Broad_origin", "Type"]
 TREE_NUMERIC = ["percent", "company_bars", "company_mean_rating", "origin_mean_rating"]
-GAIN_GRID = [0.0, 0.0005, 0.001, 0.002, 0.005, 0.01, 0.02]
+COMPLEXITY_GRID = [0.0, 0.0001, 0.0002, 0.0005, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05]
 
 
-def _tree_pipeline(min_gain: float, max_bins: int) -> Pipeline:
+def _full_tree(max_bins: int) -> Pipeline:
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
               for c in TREE_CATEGORICAL]
     stages.append(VectorAssembler(inputCols=TREE_NUMERIC + [f"{c}_idx" for c in TREE_CATEGORICAL],
                                   outputCol="features", handleInvalid="keep"))
     stages.append(DecisionTreeRegressor(labelCol="high", featuresCol="features", maxDepth=10,
-                                        minInstancesPerNode=5, minInfoGain=min_gain,
-                                        maxBins=max_bins, leafCol="leaf", seed=42))
+                                        minInstancesPerNode=5, maxBins=max_bins, leafCol="leaf", seed=42))
     return Pipeline(stages=stages)
 
 
@@ -111,18 +110,20 @@ def tree_frame(bars: DataFrame) -> DataFrame:
 
 
 def tuned_rating_tree(spark: SparkSession, frame: DataFrame, folds: int = 5):
-    """Choose the minimum split gain (the complexity setting) with the lowest
-    cross-validated error, then refit on all rows."""
+    """Choose the complexity with the lowest cross-validated error (the larger one on ties), then refit on
+    all rows. A branch must lower the error by that part of the total for every leaf it adds. One tree per fold
+    serves all complexities."""
     levels = frame.agg(*[F.count_distinct(c).alias(c) for c in TREE_CATEGORICAL]).first()
     max_bins = max(32, max(levels[c] for c in TREE_CATEGORICAL) + 2)
     data = frame.withColumn("fold", hash_fold("bar_id", folds)).cache()
-    records = tuning.fold_scores(data, "fold", [{"min_gain": g} for g in GAIN_GRID],
-                                 lambda s: _tree_pipeline(s["min_gain"], max_bins), "high")
-    cv = tuning.ranked_fold_table(spark, records, ["min_gain"],
-                                  schema="min_gain double, fold int, mse double, mean_mse double, rank int")
+    settings = [{"complexity": c} for c in COMPLEXITY_GRID]
+    records = pruning.pruned_fold_scores(data, "fold", settings, "high", [], lambda s: _full_tree(max_bins),
+                                         lambda nodes, s: pruning.weak_branches(nodes, s["complexity"]))
+    cv = tuning.ranked_fold_table(spark, records, ["complexity"],
+                                  schema="complexity double, fold int, mse double, mean_mse double, rank int")
     best = min(records, key=lambda r: (sum(x["mse"] for x in records if x["setting"] == r["setting"]),
-                                       -r["min_gain"]))["min_gain"]
-    model = _tree_pipeline(best, max_bins).fit(data)
+                                       -r["complexity"]))["complexity"]
+    model = pruning.fit_pruned(_full_tree(max_bins), data, lambda nodes: pruning.weak_branches(nodes, best))
     data.unpersist()
     return model, cv, best
 
@@ -142,7 +143,7 @@ def chocolate_rating_tree(spark: SparkSession, data_dir: str, out_dir: str | Non
     frame = tree_frame(_bars(spark, data_dir))
     model, cv, best = tuned_rating_tree(spark, frame)
     cv.write.mode("errorifexists").parquet(f"{out_dir}/complexity_search")
-    return leaf_summary(model, frame).withColumn("min_gain", F.lit(best))
+    return leaf_summary(model, frame).withColumn("complexity", F.lit(best))
 
 
 def chocolate_rating_drivers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
