@@ -85,6 +85,12 @@ def moments_of(grouped: dict, group) -> Moments:
     return _recentre(grouped["centre"], [grouped["parts"][group]], grouped["names"])
 
 
+def moments_for(m: Moments, names: list[str]) -> Moments:
+    """The moments of some of the features and the label."""
+    kept = [m.names.index(name) for name in names] + [len(m.names)]
+    return Moments(m.n, m.means[kept], m.cross[np.ix_(kept, kept)], names)
+
+
 def _independent(cross: np.ndarray, tol: float = 1e-9) -> list[int]:
     """Columns kept in order, dropping any that is (nearly) a linear
     combination of earlier kept ones, as R's lm aliases them."""
