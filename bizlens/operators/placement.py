@@ -1,5 +1,5 @@
 """Store layout planning: which products may go where, per-class shortlists,
-plan audits, plan scores, discount allocation and plan search.
+plan audits, plan scores and discount allocation.
 
 The layout is a fixed table of 88 slots grouped into zones, each zone taking
 some product categories with gender and season rules. Audits and scores are
@@ -13,7 +13,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 NEW_SEASON = "Spring / Summer 2019"
 N_SLOTS = 88
@@ -175,20 +174,8 @@ def objective_discounts(plans: DataFrame, products: DataFrame, plan_key: list[st
         .select("store_id", *plan_key, "slot")
 
 
-# ---------------------------------------------------------------- plan search
-
-PLAN_SCHEMA = T.StructType([
-    T.StructField("store_id", T.LongType()), T.StructField("variant", T.IntegerType()),
-    T.StructField("slot", T.IntegerType()), T.StructField("style_fabric_color", T.StringType())])
-
-# Zone fill order: the most restricted zones first.
-FILL_ORDER = ["window_bags", "window_shoes", "jewelry", "belts", "slg", "rtw_shoes_not_female",
-              "rtw_shoes_not_male", "bags_home_licenses"]
-# Plan variants: which flags rank ahead of the objective when filling zones.
-VARIANTS = [(), ("is_new",), ("is_female",), ("is_new", "is_female"), ("is_female", "is_new")]
-
-
-def _eligible_mask(pdf: pd.DataFrame, zone: tuple) -> np.ndarray:
+def eligible_mask(pdf: pd.DataFrame, zone: tuple) -> np.ndarray:
+    """Which products of a store may go to ``zone``."""
     _, _, cats, excluded, new_only = zone
     ok = pdf["comm_category_subgroup"].isin(cats).to_numpy()
     if excluded is not None:
@@ -196,125 +183,3 @@ def _eligible_mask(pdf: pd.DataFrame, zone: tuple) -> np.ndarray:
     if new_only:
         ok &= pdf["is_new"].to_numpy()
     return ok
-
-
-def _fill(pdf: pd.DataFrame, flags: tuple) -> dict[int, int]:
-    zones = {z[0]: z for z in ZONES}
-    order_cols = list(flags) + ["vip", "rev", "new", "style_fabric_color"]
-    ascending = [False] * (len(flags) + 3) + [True]
-    ranked = pdf.sort_values(order_cols, ascending=ascending, kind="mergesort").index.to_numpy()
-    used = np.zeros(len(pdf), dtype=bool)
-    plan: dict[int, int] = {}
-    masks = {name: _eligible_mask(pdf, z) for name, z in zones.items()}
-    for name in FILL_ORDER:
-        slots = zones[name][1]
-        picks = [i for i in ranked if masks[name][i] and not used[i]][:len(slots)]
-        for s, i in zip(slots, picks):
-            plan[s] = i
-            used[i] = True
-    _repair(pdf, plan, used, masks)
-    _improve(pdf, plan, used, masks)
-    return plan
-
-
-def _repair(pdf: pd.DataFrame, plan: dict[int, int], used: np.ndarray, masks: dict) -> None:
-    """Swap products in to meet the new-season and Female quotas, each time
-    taking the swap that loses the least VIP, then revenue, then newness."""
-    zone_of = {s: z[0] for z in ZONES for s in z[1]}
-    vip, rev, new = pdf["vip"].to_numpy(), pdf["rev"].to_numpy(), pdf["new"].to_numpy()
-    flags = {"is_new": pdf["is_new"].to_numpy(), "is_female": pdf["is_female"].to_numpy()}
-    quotas = {"is_new": MIN_NEW_SEASON, "is_female": MIN_FEMALE}
-    for attr in ["is_new", "is_female"]:
-        other = "is_female" if attr == "is_new" else "is_new"
-        while sum(flags[attr][i] for i in plan.values()) < quotas[attr]:
-            other_count = sum(flags[other][i] for i in plan.values())
-            best = None
-            for s, i in plan.items():
-                if flags[attr][i]:
-                    continue
-                cand = np.flatnonzero(masks[zone_of[s]] & ~used & flags[attr])
-                if other == "is_new" or other_count <= quotas[other]:
-                    if flags[other][i]:
-                        cand = cand[flags[other][cand]]
-                if cand.size == 0:
-                    continue
-                keys = np.lexsort((new[i] - new[cand], rev[i] - rev[cand], vip[i] - vip[cand]))
-                j = cand[keys[0]]
-                loss = (vip[i] - vip[j], rev[i] - rev[j], new[i] - new[j])
-                if best is None or loss < best[0]:
-                    best = (loss, s, j)
-            if best is None:
-                break
-            _, s, j = best
-            used[plan[s]] = False
-            plan[s] = j
-            used[j] = True
-
-
-def _quota_ok(pdf: pd.DataFrame, plan: dict[int, int]) -> bool:
-    idx = list(plan.values())
-    return (int(pdf["is_new"].to_numpy()[idx].sum()) >= MIN_NEW_SEASON
-            and int(pdf["is_female"].to_numpy()[idx].sum()) >= MIN_FEMALE)
-
-
-def _improve(pdf: pd.DataFrame, plan: dict[int, int], used: np.ndarray, masks: dict,
-             max_rounds: int = 500) -> None:
-    """Local search on a filled plan: swap in unused eligible products that
-    raise (VIP, revenue, newness) without breaking a quota, then exchange
-    window products with non-window ones when that raises the window-weighted
-    revenue (and newness on ties). A plan that misses a quota is left as is."""
-    if len(plan) < N_SLOTS or not _quota_ok(pdf, plan):
-        return
-    zone_of = {s: z[0] for z in ZONES for s in z[1]}
-    vip, rev, new = pdf["vip"].to_numpy(), pdf["rev"].to_numpy(), pdf["new"].to_numpy()
-    is_new, is_female = pdf["is_new"].to_numpy(), pdf["is_female"].to_numpy()
-    for _ in range(max_rounds):
-        n_new = int(is_new[list(plan.values())].sum())
-        n_female = int(is_female[list(plan.values())].sum())
-        best = None
-        for s, i in plan.items():
-            cand = np.flatnonzero(masks[zone_of[s]] & ~used)
-            if cand.size == 0:
-                continue
-            ok = ((n_new - is_new[i] + is_new[cand] >= MIN_NEW_SEASON)
-                  & (n_female - is_female[i] + is_female[cand] >= MIN_FEMALE))
-            w = WINDOW_WEIGHT if s in WINDOW_SLOTS else 1.0
-            gain = np.stack([vip[cand] - vip[i], w * (rev[cand] - rev[i]), w * (new[cand] - new[i])], axis=1)
-            better = ok & ((gain[:, 0] > 1e-12) | ((np.abs(gain[:, 0]) <= 1e-12) & (
-                (gain[:, 1] > 1e-12) | ((np.abs(gain[:, 1]) <= 1e-12) & (gain[:, 2] > 1e-12)))))
-            for j in np.flatnonzero(better):
-                g = tuple(gain[j])
-                if best is None or g > best[0]:
-                    best = (g, s, int(cand[j]))
-        if best is None:
-            break
-        _, s, j = best
-        used[plan[s]] = False
-        plan[s] = j
-        used[j] = True
-    for w_slot in WINDOW_SLOTS:
-        for s in range(len(WINDOW_SLOTS), N_SLOTS):
-            i, k = plan[w_slot], plan[s]
-            if not (masks[zone_of[w_slot]][k] and masks[zone_of[s]][i]):
-                continue
-            if (rev[k], new[k]) > (rev[i], new[i]):
-                plan[w_slot], plan[s] = k, i
-
-
-def candidate_plans(products: DataFrame) -> DataFrame:
-    """Candidate plans per store, one per variant, from the store's shortlist
-    (bounded per store by the shortlist limits, whatever the assortment)."""
-    short = shortlist(products).select(
-        "store_id", "style_fabric_color", "comm_category_subgroup", "Gender", "is_new", "vip",
-        F.coalesce("revenue", F.lit(0.0)).alias("rev"), "new",
-        (F.col("Gender") == "Female").alias("is_female"))
-
-    def plan_store(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.reset_index(drop=True)
-        out = []
-        for v, flags in enumerate(VARIANTS):
-            for s, i in sorted(_fill(pdf, flags).items()):
-                out.append((int(pdf["store_id"].iloc[0]), v, s, pdf["style_fabric_color"].iloc[i]))
-        return pd.DataFrame(out, columns=[f.name for f in PLAN_SCHEMA.fields])
-
-    return short.groupBy("store_id").applyInPandas(plan_store, PLAN_SCHEMA)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bizlens.operators import layouts
 from bizlens.operators import placement as pl
 from bizlens.session import run_dir
 from bizlens.sources.tables import read_table
@@ -58,34 +59,53 @@ def plan_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_layout_plans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A feasible 88-slot layout with discounts per store, best by VIP, then
-    revenue, then newness among the candidate plans. Writes the audit of
-    every candidate, the scores of the feasible ones and the stores left
-    without a feasible plan. The search is a heuristic: it can miss the
-    optimum, or a feasible plan that exists."""
+    revenue, then newness. Candidates are the best layouts under each of the
+    three priorities; their VIP, revenue or newness total is the highest that
+    any layout reaches. Writes the audit of every candidate, the scores of the
+    feasible ones and the stores that no layout fits."""
     out_dir = out_dir or run_dir(spark, "store_layout_plans")
     products = _products(spark, data_dir)
-    plans = pl.candidate_plans(products)
+    plans = layouts.store_layouts(products, list(layouts.PRIORITIES))
     plans.write.mode("errorifexists").parquet(f"{out_dir}/candidates")
     plans = spark.read.parquet(f"{out_dir}/candidates")
-    disc = pl.objective_discounts(plans, products, ["variant"]).withColumn("_d", F.lit(True))
-    plans = plans.join(disc, ["store_id", "variant", "slot"], "left") \
+    disc = pl.objective_discounts(plans, products, ["priority"]).withColumn("_d", F.lit(True))
+    plans = plans.join(disc, ["store_id", "priority", "slot"], "left") \
         .withColumn("discounted", F.coalesce("_d", F.lit(False))).drop("_d")
-    audit = pl.audit_plans(plans, products, ["variant"])
+    audit = pl.audit_plans(plans, products, ["priority"])
     audit.write.mode("errorifexists").parquet(f"{out_dir}/audit")
     audit = spark.read.parquet(f"{out_dir}/audit")
-    scores = pl.score_plans(plans, products, ["variant"]).join(
-        audit.where("feasible").select("store_id", "variant"), ["store_id", "variant"])
+    scores = pl.score_plans(plans, products, ["priority"]).join(
+        audit.where("feasible").select("store_id", "priority"), ["store_id", "priority"])
     scores.write.mode("errorifexists").parquet(f"{out_dir}/feasible_scores")
     scores = spark.read.parquet(f"{out_dir}/feasible_scores")
     w = Window.partitionBy("store_id").orderBy(F.col("vip_score").desc(), F.col("revenue_score").desc(),
-                                               F.col("new_score").desc(), "variant")
-    best = scores.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("store_id", "variant")
+                                               F.col("new_score").desc(), "priority")
+    best = scores.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("store_id", "priority")
     stores = products.select("store_id").distinct()
     stores.join(best, "store_id", "left_anti").write.mode("errorifexists").parquet(f"{out_dir}/no_plan")
-    return plans.join(best, ["store_id", "variant"]).select(
+    return plans.join(best, ["store_id", "priority"]).select(
         "store_id", "slot", "style_fabric_color", "discounted")
 
 
+def store_priority_layouts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The best 88-slot layout of every store when newness comes first, and when revenue does. Writes the three totals
+    of every layout and the stores that no layout fits."""
+    out_dir = out_dir or run_dir(spark, "store_priority_layouts")
+    products = _products(spark, data_dir)
+    layouts.store_layouts(products, ["new", "revenue"]).write.mode("errorifexists").parquet(f"{out_dir}/layouts")
+    plans = spark.read.parquet(f"{out_dir}/layouts")
+    pl.score_plans(plans.withColumn("discounted", F.lit(False)), products, ["priority"]).select(
+        "store_id", "priority", F.col("new_score").alias("new_total"), F.col("revenue_score").alias("revenue_total"),
+        F.col("vip_score").alias("vip_total")).write.mode("errorifexists").parquet(f"{out_dir}/totals")
+    products.select("store_id").distinct().join(plans, "store_id", "left_anti").write.mode("errorifexists").parquet(f"{out_dir}/no_plan")
+    return plans.select("store_id", "priority", "slot", "style_fabric_color")
+
+
+def store_assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest further products, by kind, that each store must order before a layout fits."""
+    return layouts.assortment_gaps(_products(spark, data_dir))
+
+
 # ---------------------------------------------------------------- equivalent SQL
 
 _ZONE_SQL = " UNION ALL ".join(
