@@ -28,8 +28,10 @@ def _assign(cols: list[str], centres: list[list[float]]) -> Column:
 
 
 def lloyd_kmeans(df: DataFrame, cols: list[str], k: int, seed: int = 42,
-                 max_iter: int = 300) -> tuple[DataFrame, list[list[float]]]:
-    """Cluster rows into k groups; returns rows with ``cluster`` and the centres."""
+                 max_iter: int = 10_000) -> tuple[DataFrame, list[list[float]]]:
+    """Cluster rows into k groups; returns rows with ``cluster`` and the centres.
+
+    Raises an error if the centres still move after ``max_iter`` steps."""
     data = df.cache()
     n = data.count()
     k = min(k, n)
@@ -54,9 +56,9 @@ def lloyd_kmeans(df: DataFrame, cols: list[str], k: int, seed: int = 42,
                 row = far.pop(0)
                 new[j] = [float(row[c]) for c in cols]
         if new == centres:
-            break
+            return data.withColumn("cluster", _assign(cols, centres)), centres
         centres = new
-    return data.withColumn("cluster", _assign(cols, centres)), centres
+    raise RuntimeError(f"the cluster centres still move after {max_iter} steps")
 
 
 def renumber(clustered: DataFrame, centres: list[list[float]]) -> tuple[DataFrame, list[list[float]]]:

@@ -11,6 +11,7 @@ One task plans one store from its class leaders, whose number does not depend on
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizlens.operators import placement as pl
+from bizlens.session import materialize
 
 #: Totals that decide, in order, for each priority.
 PRIORITIES = {"vip": ["vip", "revenue", "new"], "revenue": ["revenue", "new", "vip"], "new": ["new", "revenue", "vip"]}
 GENDERS = ["Female", "Male", "Unisex"]
 TOLERANCE = 1e-9
+STORES_PER_TASK = 2
 
 
 @dataclass(frozen=True)
@@ -61,13 +64,16 @@ class _Kind:
     def __init__(self, rows: np.ndarray, is_new: np.ndarray, value: np.ndarray):
         self.rows = [rows[is_new[rows]], rows[~is_new[rows]]]
         self.sums = [np.concatenate([[0.0], np.cumsum(value[r])]) for r in self.rows]
+        self.known: dict[int, np.ndarray] = {}
 
     def best(self, count: int) -> np.ndarray:
         """Highest value of ``count`` products for every number of new ones among them."""
-        new, old = self.sums
-        a = np.arange(count + 1)
-        fits = (a < len(new)) & (count - a < len(old))
-        return np.where(fits, new[np.minimum(a, len(new) - 1)] + old[np.minimum(count - a, len(old) - 1)], -np.inf)
+        if count not in self.known:
+            new, old = self.sums
+            a = np.arange(count + 1)
+            fits = (a < len(new)) & (count - a < len(old))
+            self.known[count] = np.where(fits, new[np.minimum(a, len(new) - 1)] + old[np.minimum(count - a, len(old) - 1)], -np.inf)
+        return self.known[count]
 
     def take(self, count: int, new: int) -> list[int]:
         return [*self.rows[0][:new], *self.rows[1][:count - new]]
@@ -76,9 +82,10 @@ class _Kind:
 def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Best sum for every total of two counts."""
     out = np.full(len(a) + len(b) - 1, -np.inf)
-    for i, value in enumerate(a):
-        if value > -np.inf:
-            out[i:i + len(b)] = np.maximum(out[i:i + len(b)], value + b)
+    few, many = sorted((a, b), key=len)
+    for i in np.flatnonzero(few > -np.inf):
+        part = out[i:i + len(many)]
+        np.maximum(part, few[i] + many, out=part)
     return out
 
 
@@ -224,6 +231,13 @@ def class_leaders(products: DataFrame) -> DataFrame:
     return p.withColumn("_place", F.least(*places)).where(F.col("_place") <= limit).drop("_place")
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal the stores to tasks by their number: a store has few rows, but planning it takes about a second."""
+    rows = materialize(rows)
+    tasks = math.ceil(rows.select("store_id").distinct().count() / STORES_PER_TASK)
+    return rows.repartition(max(tasks, 1), "store_id")
+
+
 LAYOUTS = T.StructType([T.StructField("store_id", T.LongType()), T.StructField("priority", T.StringType()),
                         T.StructField("slot", T.IntegerType()), T.StructField("style_fabric_color", T.StringType())])
 
@@ -251,7 +265,7 @@ def store_layouts(products: DataFrame, priorities: list[str]) -> DataFrame:
             rows += [(pdf["store_id"].iloc[0], priority, slot, pdf["style_fabric_color"].iloc[row]) for slot, row in sorted(best.items())]
         return pd.DataFrame(rows, columns=LAYOUTS.names)
 
-    return class_leaders(products).groupBy("store_id").applyInPandas(plan, LAYOUTS)
+    return _spread(class_leaders(products)).groupBy("store_id").applyInPandas(plan, LAYOUTS)
 
 
 GAPS = T.StructType([T.StructField("store_id", T.LongType()), T.StructField("comm_category_subgroup", T.StringType()), T.StructField("Gender", T.StringType()),
@@ -278,5 +292,5 @@ def assortment_gaps(products: DataFrame) -> DataFrame:
         return pd.DataFrame([(store, *kind, n, len(bought)) for kind, n in counts.items()], columns=GAPS.names)
 
     # A store without any product that fits a slot still needs its list.
-    return products.select("store_id").distinct().join(class_leaders(products), "store_id", "left") \
+    return _spread(products.select("store_id").distinct().join(class_leaders(products), "store_id", "left")) \
         .groupBy("store_id").applyInPandas(gaps, GAPS)

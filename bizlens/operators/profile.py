@@ -129,8 +129,8 @@ def pairwise_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
 def group_density(df: DataFrame, key: str, value: str, points: int = 50) -> DataFrame:
     """Gaussian kernel density of ``value`` per group on ``points`` evenly spaced
     grid points from the group's min to max, with Scott's bandwidth s·n^(-1/5).
-    Each value contributes to every grid point of its group, so the work is
-    linear in rows and the sums are partially aggregated before the shuffle."""
+    Equal values are counted first; each different value then contributes once,
+    with its count, to every grid point of its group."""
     x = F.col(value).cast("double")
     stats = df.where(x.isNotNull()).groupBy(key).agg(
         F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"),
@@ -140,15 +140,15 @@ def group_density(df: DataFrame, key: str, value: str, points: int = 50) -> Data
                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"))
     grid = grid.withColumn("x", F.col("lo") + F.col("j") * (F.col("hi") - F.col("lo"))
                            / F.lit(points - 1))
-    joined = df.select(key, x.alias("xi")).where(F.col("xi").isNotNull()).join(
-        stats.select(key, "lo", "hi", "h", "n"), key)
-    expanded = joined.select(key, "xi", "h",
+    joined = df.select(key, x.alias("xi")).where(F.col("xi").isNotNull()).groupBy(key, "xi").agg(
+        F.count("*").alias("times")).join(stats.select(key, "lo", "hi", "h"), key)
+    expanded = joined.select(key, "xi", "times", "h",
                              F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"),
                              "lo", "hi")
     gx = F.col("lo") + F.col("j") * (F.col("hi") - F.col("lo")) / F.lit(points - 1)
     z = (gx - F.col("xi")) / F.col("h")
     kern = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    sums = expanded.where(F.col("h") > 0).groupBy(key, "j").agg(F.sum(kern).alias("ksum"))
+    sums = expanded.where(F.col("h") > 0).groupBy(key, "j").agg(F.sum(kern * F.col("times")).alias("ksum"))
     out = grid.join(sums, [key, "j"], "left")
     density = F.when((F.col("n") >= 2) & (F.col("h") > 0),
                      F.col("ksum") / (F.col("n") * F.col("h")))

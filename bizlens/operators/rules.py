@@ -47,13 +47,15 @@ def signup_checks(signups: DataFrame) -> DataFrame:
         F.when((t == "wholesaler") & ~converted, inst).alias("_institution"))
 
 
-def validate_signups(signups: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validate_signups(signups: DataFrame, members: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Accepted members and rejected attempts with a reason.
 
     Sign-ups are taken in (signup_time, signup_id) order; a name goes to its
     first sign-up that passes the row checks, since a rejected attempt never
     takes a name. That first passing attempt is found with a min-by aggregate
-    per name, so retries of one name never gather in one window partition."""
+    per name, so retries of one name never gather in one window partition.
+    Names in ``members``, the table of earlier runs, stay with the sign-up that
+    took them."""
     checked = signup_checks(signups)
     passing = checked.where(F.col("_reason").isNull())
     member = F.struct(
@@ -62,6 +64,10 @@ def validate_signups(signups: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("_institution").alias("Institution_Type"), "signup_id", "signup_time")
     accepted = passing.groupBy("_name").agg(
         F.min_by(member, F.struct("signup_time", "signup_id")).alias("m")).select("m.*")
+    if members is not None:
+        held = members.select("userid", F.col("signup_id").alias("_holder"))
+        accepted = accepted.join(held, "userid", "left").where(
+            F.coalesce(F.col("_holder") == F.col("signup_id"), F.lit(True))).drop("_holder")
     taken = checked.join(accepted.select(F.col("signup_id").alias("_winner")),
                          checked["signup_id"] == F.col("_winner"), "left")
     rejected = taken.where(F.col("_winner").isNull()).select(

@@ -69,7 +69,8 @@ def price_test_decision(spark: SparkSession, data_dir: str, out_dir: str | None
     joined = joined_visits(spark, data_dir)
     ex.assignment_audit(joined, "test", "price", ALLOWED) \
         .write.mode("errorifexists").parquet(f"{out_dir}/assignment_audit")
-    profile.null_profile(joined, "joined_visits").write.mode("errorifexists").parquet(f"{out_dir}/nulls")
+    users = read_table(spark, data_dir, "price_test_users")
+    profile.null_profile(joined.join(users, "user_id"), "joined_visits").write.mode("errorifexists").parquet(f"{out_dir}/nulls")
     kept = consistent_visits(joined)
     ex.covariate_balance(kept, "test", COVARIATES) \
         .write.mode("errorifexists").parquet(f"{out_dir}/covariate_balance")

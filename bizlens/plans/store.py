@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bizlens.functions.dates import month_name
 from bizlens.operators import rules
 from bizlens.session import materialize, run_dir
-from bizlens.sources.files import append_once
+from bizlens.sources.files import append_once, read_if_exists
 from bizlens.sources.tables import read_table
 
 CODE_SEED = "toy-shop-codes"
@@ -40,9 +40,10 @@ def members(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate sign-ups into the member table: writes rejected attempts with a
     reason and merges accepted members by name without replacing existing
-    ones; returns the members added by this run, so a rerun adds and returns none."""
+    ones; returns the members added by this run, so a rerun adds and returns none.
+    A sign-up under a name that an earlier run gave away is rejected."""
     out_dir = out_dir or run_dir(spark, "member_registry")
-    accepted, rejected = rules.validate_signups(read_table(spark, data_dir, "store_signups"))
+    accepted, rejected = rules.validate_signups(read_table(spark, data_dir, "store_signups"), read_if_exists(spark, f"{out_dir}/members"))
     batch = uuid.uuid4().hex
     append_once(spark, rejected, f"{out_dir}/rejected_signups", "signup_id", batch)
     return append_once(spark, accepted, f"{out_dir}/members", "userid", batch)

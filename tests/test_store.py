@@ -118,3 +118,7 @@ def test_later_signups_keep_earlier_members(spark, sf001, tmp_path):
     second = store.member_registry(spark, f"{tmp_path}/day1", f"{tmp_path}/out").count()
     members = spark.read.parquet(f"{tmp_path}/out/members")
     assert second > 0 and members.count() == first + second == members.select("userid").distinct().count()
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected_signups")
+    assert rejected.where("signup_id % 2 = 1 and reason = 'name_taken'").count() > 0
+    assert sorted(r["signup_id"] for r in members.select("signup_id").union(rejected.select("signup_id")).collect()) \
+        == sorted(r["signup_id"] for r in signups.select("signup_id").collect())
