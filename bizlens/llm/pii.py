@@ -155,9 +155,12 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
 
     Overlapping spans leave one mark. Null texts stay null; all other columns stay as they are.
     """
-    more = discovered_spans(scan(docs, id_col, text_col))
-    rows = docs.select(F.struct("*").alias("doc"), docs[text_col].alias("text")) \
-        .withColumn("text_key", text_key(F.coalesce("text", F.lit("")))).join(more, "text_key", "left") \
+    more = stored(discovered_spans(scan(docs, id_col, text_col)), "personal-data-discovered")
+    texts = docs.select(F.struct("*").alias("doc"), docs[text_col].alias("text"))
+    # Discovered spans hold a digit, so only texts with one have to meet them; the others are never shuffled.
+    numbered = F.coalesce(F.col("text").rlike("[0-9]"), F.lit(False))
+    met = texts.where(numbered).withColumn("text_key", text_key(F.col("text"))).join(more, "text_key", "left").drop("text_key")
+    rows = met.unionByName(texts.where(~numbered), allowMissingColumns=True) \
         .select("doc", "text", _every_span(base_spans(F.col("text"))).alias("spans"))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
