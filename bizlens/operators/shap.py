@@ -2,19 +2,24 @@
 "Consistent Individualized Feature Attribution for Tree Ensembles", 2018).
 
 The fitted forest is saved with Spark's own model writer and its node table
-read back (trees × nodes, bounded by the model's size). Attributions follow
-the path-dependent algorithm with node covers from the training weights and
-run per row inside ``mapInPandas``, so rows stay distributed.
+read back (trees × nodes, bounded by the model's size). Its root-to-leaf ways
+become one table, against which ``mapInPandas`` evaluates whole batches of rows.
+Features that are not known yet follow both branches by their training weight.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Rows are evaluated in blocks of about this many (row, leaf, feature) values.
+BLOCK_VALUES = 500_000
+
 
 def read_forest_nodes(spark: SparkSession, model, path: str, positive: int = 1) -> list[dict]:
     """Nodes of every tree of a saved classification forest: split feature,
@@ -45,61 +50,68 @@ def read_forest_nodes(spark: SparkSession, model, path: str, positive: int = 1)
     return out
 
 
-def _extend(m, pz, po, pi):
-    l = len(m["d"])
-    m = {k: list(v) for k, v in m.items()}
-    m["d"].append(pi)
-    m["z"].append(pz)
-    m["o"].append(po)
-    m["w"].append(1.0 if l == 0 else 0.0)
-    for i in range(l - 1, -1, -1):
-        m["w"][i + 1] += po * m["w"][i] * (i + 1) / (l + 1)
-        m["w"][i] = pz * m["w"][i] * (l - i) / (l + 1)
-    return m
-
-
-def _unwind(m, i):
-    l = len(m["d"]) - 1
-    n = m["w"][l]
-    m = {k: list(v) for k, v in m.items()}
-    for j in range(l - 1, -1, -1):
-        if m["o"][i] != 0:
-            t = m["w"][j]
-            m["w"][j] = n * (l + 1) / ((j + 1) * m["o"][i])
-            n = t - m["w"][j] * m["z"][i] * (l - j) / (l + 1)
-        else:
-            m["w"][j] = m["w"][j] * (l + 1) / (m["z"][i] * (l - j))
-    for key in ["d", "z", "o"]:
-        del m[key][i]
-    m["w"].pop()
-    return m
-
-
-def tree_shap(x: np.ndarray, tree: dict, n_features: int) -> np.ndarray:
-    """Shapley values of one tree's output for one row."""
-    phi = np.zeros(n_features)
-    feat, thr, left, right = tree["feat"], tree["thr"], tree["left"], tree["right"]
-    cover, value = tree["cover"], tree["value"]
-
-    def recurse(j, m, pz, po, pi):
-        m = _extend(m, pz, po, pi)
-        if left[j] < 0:
-            for i in range(1, len(m["d"])):
-                w = sum(_unwind(m, i)["w"])
-                phi[m["d"][i]] += w * (m["o"][i] - m["z"][i]) * value[j]
-            return
-        d = feat[j]
-        hot, cold = (left[j], right[j]) if x[d] <= thr[j] else (right[j], left[j])
-        iz, io = 1.0, 1.0
-        if d in m["d"][1:]:
-            k = m["d"].index(d, 1)
-            iz, io = m["z"][k], m["o"][k]
-            m = _unwind(m, k)
-        recurse(hot, m, iz * cover[hot] / cover[j], io, d)
-        recurse(cold, m, iz * cover[cold] / cover[j], 0.0, d)
-
-    recurse(0, {"d": [], "z": [], "o": [], "w": []}, 1.0, 1.0, -1)
-    return phi
+@dataclass(frozen=True)
+class PathTable:
+    """Every way from a root to a leaf. A row of the arrays is one leaf, a column one feature on its way.
+
+    A row of data follows the way at a feature if its value lies in (``low``, ``high``]; ``share`` is the part of
+    the training weight that does. Short ways are filled up with conditions that always hold.
+    """
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    share: np.ndarray
+    value: np.ndarray
+
+
+def path_table(forest: list[dict]) -> PathTable:
+    """The ways of all trees; leaf values are divided by the number of trees. Splits on the same feature are merged."""
+    found = []
+    for tree in forest:
+        open_nodes = [(0, {})]
+        while open_nodes:
+            node, way = open_nodes.pop()
+            if tree["left"][node] < 0:
+                found.append((way, tree["value"][node] / len(forest)))
+                continue
+            feature, at = int(tree["feat"][node]), tree["thr"][node]
+            low, high, share = way.get(feature, (-np.inf, np.inf, 1.0))
+            for child, bounds in ((tree["left"][node], (low, min(high, at))), (tree["right"][node], (max(low, at), high))):
+                part = tree["cover"][child] / tree["cover"][node]
+                open_nodes.append((child, way | {feature: (*bounds, share * part)}))
+    width = max(1, *(len(way) for way, _ in found))
+    rows = [[(f, *c) for f, c in way.items()] + [(0, -np.inf, np.inf, 1.0)] * (width - len(way)) for way, _ in found]
+    feature, low, high, share = np.moveaxis(np.array(rows, dtype=float), 2, 0)
+    return PathTable(feature.astype(int), low, high, share, np.array([v for _, v in found]))
+
+
+def shap_values(x: np.ndarray, paths: PathTable, n_features: int) -> np.ndarray:
+    """Shapley values of all rows of ``x``: one row each, one column per feature.
+
+    A feature's value at one leaf averages, over all orders in which features become known, what knowing it adds.
+    That average is the integral over t from 0 to 1 of the product of (1 - t) * share + t * followed over the
+    other features, a polynomial that Gauss-Legendre points integrate exactly.
+    """
+    width = paths.feature.shape[1]
+    points, weights = np.polynomial.legendre.leggauss((width + 1) // 2)
+    order = np.argsort(paths.feature, axis=None, kind="stable")
+    used, starts = np.unique(paths.feature.ravel()[order], return_index=True)
+    out = np.zeros((len(x), n_features))
+    step = max(1, BLOCK_VALUES // paths.feature.size)
+    for begin in range(0, len(x), step):
+        at = x[begin:begin + step][:, paths.feature]
+        followed = (~(at <= paths.low) & ((at <= paths.high) | np.isinf(paths.high))).astype(float)
+        gain = followed - paths.share
+        others = np.zeros_like(gain)
+        for t, weight in zip((points + 1) / 2, weights / 2):
+            factor = paths.share + t * gain
+            before, after = np.ones_like(factor), np.ones_like(factor)
+            np.cumprod(factor[..., :-1], axis=2, out=before[..., 1:])
+            after[..., :-1] = np.cumprod(factor[..., :0:-1], axis=2)[..., ::-1]
+            others += weight * before * after
+        parts = (others * gain * paths.value[:, None]).reshape(len(at), -1)
+        out[begin:begin + step, used] = np.add.reduceat(parts[:, order], starts, axis=1)
+    return out
 
 
 def expected_value(tree: dict) -> float:
@@ -121,15 +133,12 @@ def forest_shap(df: DataFrame, id_col: str, vector_col: str, forest: list[dict],
                            T.StructField("shap", T.DoubleType()),
                            T.StructField("base_value", T.DoubleType())])
 
+    paths = path_table(forest)
+
     def attribute(batches):
         for pdf in batches:
-            out = []
-            for rid, x in zip(pdf["_id"], pdf["_x"]):
-                x = np.asarray(x, dtype=float)
-                phi = sum(tree_shap(x, t, k) for t in forest) / len(forest)
-                out.append(pd.DataFrame({id_col: rid, "feature": names, "shap": phi,
-                                         "base_value": base}))
-            yield pd.concat(out, ignore_index=True) if out else pd.DataFrame(
-                columns=[f.name for f in schema.fields])
+            x = np.array(pdf["_x"].tolist(), dtype=float).reshape(len(pdf), k)
+            yield pd.DataFrame({id_col: pdf["_id"].repeat(k).array, "feature": np.tile(names, len(pdf)),
+                                "shap": shap_values(x, paths, k).ravel(), "base_value": base})
 
     return rows.mapInPandas(attribute, schema)
