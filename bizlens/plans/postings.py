@@ -44,6 +44,29 @@ def posting_rate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         "job_ID", "hours", "applications", "rate", "above_avg")
 
 
+def term_lift(texts: DataFrame, text: str, label: str) -> DataFrame:
+    """For every word and pair of consecutive words, how much more often the texts that have it carry the label.
+
+    Words are runs of letters and combining marks, in lower case. Returns ``term``, ``postings`` that have it, the
+    mean label with and without it, and the z score of the difference of these shares."""
+    total = texts.agg(F.count("*").alias("n"), F.sum(label).alias("hits")).first()
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]++"), F.lit(0))
+    pairs = F.zip_with(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))),
+                       lambda a, b: F.concat(a, F.lit(" "), b))
+    terms = texts.select(F.col(label).alias("label"), words.alias("words")).where(F.size("words") > 0) \
+        .select("label", F.explode(F.array_distinct(F.concat("words", pairs))).alias("term"))
+    found = terms.groupBy("term").agg(F.count("*").alias("postings"), F.sum("label").alias("hits"))
+    n, m, share = F.col("postings"), F.lit(total["n"]) - F.col("postings"), (total["hits"] or 0) / max(total["n"], 1)
+    found = found.select("term", "postings", (F.col("hits") / n).alias("share_with"), F.try_divide(F.lit(total["hits"]) - F.col("hits"), m).alias("share_without"))
+    error = F.sqrt(F.lit(share * (1 - share)) * (1 / n + F.try_divide(F.lit(1), m)))
+    return found.withColumn("z", F.try_divide(F.col("share_with") - F.col("share_without"), error))
+
+
+def posting_term_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words and phrases of job ads go with above-average application rates; ads without a known rate are left out."""
+    return term_lift(rate_labels(first_per_job(spark, data_dir)).where("rate is not null"), "job_details", "above_avg")
+
+
 def posting_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indian state or territory named in the location, else 'Multi-state Jobs'."""
     return _raw(spark, data_dir).select("job_ID", "location",

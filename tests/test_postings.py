@@ -57,3 +57,38 @@ def test_text_rule_examples(spark):
                                  (None,)], "h string")
     got = [r[0] for r in hrs.select(tx.hours_since_posted(F.col("h"))).collect()]
     assert got == [0.5, 3.0, 48.0, None, 5.0, None]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_term_lift_matches_a_plain_count(spark, folder):
+    import math
+    from collections import defaultdict
+
+    import regex
+    data_dir = f"{data_root()}/{folder}"
+    rows = [(r["job_details"], r["above_avg"]) for r in po.rate_labels(po.first_per_job(spark, data_dir)).where("rate is not null").collect()]
+    found, total, share = defaultdict(list), sum(label for _, label in rows), sum(label for _, label in rows) / len(rows)
+    for text, label in rows:
+        words = regex.findall(r"[\p{L}\p{M}]+", (text or "").lower())
+        for term in {*words, *map(" ".join, zip(words, words[1:]))}:
+            found[term].append(label)
+    got = {r["term"]: r for r in po.posting_term_lift(spark, data_dir).collect()}
+    assert got.keys() == found.keys()
+    for term, labels in found.items():
+        row, n, m = got[term], len(labels), len(rows) - len(labels)
+        assert row["postings"] == n and row["share_with"] == pytest.approx(sum(labels) / n, abs=1e-12)
+        if m == 0:
+            assert row["share_without"] is None and row["z"] is None
+            continue
+        without = (total - sum(labels)) / m
+        assert row["share_without"] == pytest.approx(without, abs=1e-12)
+        assert row["z"] == pytest.approx((sum(labels) / n - without) / math.sqrt(share * (1 - share) * (1 / n + 1 / m)), abs=1e-9)
+
+
+def test_term_lift_of_odd_texts(spark):
+    # Texts made up for the test.
+    rows = [("Top pay, TOP pay", 1), (None, 0), ("", 1), ("12 34", 0), ("top", 1)]
+    got = {r["term"]: (r["postings"], r["share_with"]) for r in po.term_lift(spark.createDataFrame(rows, "t string, y int"), "t", "y").collect()}
+    assert got == {"top": (2, 1.0), "pay": (1, 1.0), "top pay": (1, 1.0), "pay top": (1, 1.0)}
+    assert po.term_lift(spark.createDataFrame([("a b", 1)], "t string, y int"), "t", "y").where("z is null and share_without is null").count() == 3
+    assert po.term_lift(spark.createDataFrame([], "t string, y int"), "t", "y").count() == 0
