@@ -1,11 +1,13 @@
 """Find personal data: four fixed kinds, and identifiers that stand where those do.
 
 Emails, network addresses, card and phone numbers are matched by pattern and checked. They then seed a
-bootstrap: the word before or after a seed together with the seed's shape (its digits and letters masked)
-forms a lexical pattern. All tokens with digits that fit a pattern are its instances. Patterns and instances
-score each other in rounds: a pattern scores the mean of its instances, an instance the best of its
-patterns. Tokens that no check accepts but that high-scoring patterns surround are added, such as mistyped
-card numbers. Everything runs as SQL functions; offsets count code points.
+bootstrap: the word before or after a seed together with the seed's shape forms a lexical pattern. The shape
+tells kinds of characters and roughly how many digits there are, not how they are grouped. Candidates are words
+with a digit or an @, joined with groups of digits that follow after single spaces; those that fit a pattern are
+its instances. Patterns and instances score each other in rounds: a pattern scores the mean of its instances, an
+instance the best of its patterns. Candidates that no check accepts but that high-scoring patterns surround are
+added, such as mistyped card numbers, phone numbers without a country code and local mail addresses. Everything
+runs as SQL functions; offsets count code points.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 BYTE_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])){3}$"
-TOKEN = r"(?<![^ \x09-\x0D])[^0-9 \x09-\x0D]*+[0-9][^ \x09-\x0D]*+"
+TOKEN = r"(?<![^ \x09-\x0D])[^0-9@ \x09-\x0D]*+[0-9@][^ \x09-\x0D]*+(?: \(?[0-9]{2,}+[0-9().-]*+(?![0-9A-Za-z]))*+"
+#: Shapes write runs of digits by their length: as long as a card number, a phone number, a part of one, or shorter.
+DIGIT_RUNS = {"[0-9]{20,}+": "X", "[0-9]{14,}+": "C", "[0-9]{10,}+": "P", "[0-9]{7,}+": "S", "[0-9]++": "9"}
 CONTEXT_CHARS = 40
 
 
@@ -74,10 +78,18 @@ def base_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*map(spans, range(len(KINDS)))))
 
 
+def _shape(value: Column) -> Column:
+    """Kinds of characters in ``value`` without its outer punctuation; every mail address is an @."""
+    inner = F.regexp_replace(value, r"^[^0-9A-Za-z]+|[^0-9A-Za-z]+$", "")
+    shape = F.regexp_replace(F.regexp_replace(inner, "[A-Za-z]+", "a"), "[ ()+-]+", "")
+    for digits, size in DIGIT_RUNS.items():
+        shape = F.regexp_replace(shape, digits, size)
+    return F.when(F.contains(inner, F.lit("@")), "@").otherwise(shape)
+
+
 def _contexts(match: Column) -> Column:
-    """The patterns around a match: its masked shape with the word before it and with the word after it."""
-    value = F.regexp_replace(match["value"], r"^[^0-9A-Za-z+]+|[^0-9A-Za-z]+$", "")
-    shape = F.regexp_replace(F.regexp_replace(value, "[A-Za-z]+", "a"), "[0-9]", "9")
+    """The patterns around a match: its shape with the word before it and with the word after it."""
+    shape = _shape(match["value"])
     before = F.lower(F.regexp_extract(match["before"], r"([^ \x09-\x0D]++)[ \x09-\x0D]*$", 1))
     after = F.lower(F.regexp_extract(match["after"], r"^[^ \x09-\x0D]*[ \x09-\x0D]+([^ \x09-\x0D]++)", 1))
     return F.filter(F.array(F.when(before != "", F.concat(before, F.lit(" "), shape)),
@@ -90,10 +102,12 @@ def text_key(text: Column) -> Column:
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows (``id``, ``text_key``, ``spans``, ``tokens``): checked spans, and other tokens with digits."""
+    """Rows (``id``, ``text_key``, ``spans``, ``tokens``): checked spans, and all candidates for others.
+
+    A null text is empty; an empty table gives no rows."""
     rows = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     found = rows.select("id", text_key(F.col("text")).alias("text_key"), base_spans(F.col("text")).alias("spans"),
-                        _matches(F.col("text"), TOKEN, F.col("text").rlike("[0-9]")).alias("tokens"))
+                        _matches(F.col("text"), TOKEN, F.col("text").rlike("[0-9@]")).alias("tokens"))
     return stored(found, "personal-data")
 
 
@@ -104,7 +118,7 @@ def discovered_spans(found: DataFrame, rounds: int = 3, least_seeds: int = 3, le
     """
     def instances(column: str, kind: Column) -> DataFrame:
         return found.select("text_key", F.explode(column).alias("m"), "spans").select(
-            "text_key", "m", "spans", F.col("m.value").alias("value"), kind.alias("kind"), F.explode(_contexts(F.col("m"))).alias("pattern"))
+            "text_key", "m", "spans", F.regexp_replace("m.value", "[^0-9A-Za-z)]+$", "").alias("value"), kind.alias("kind"), F.explode(_contexts(F.col("m"))).alias("pattern"))
 
     seeds = instances("spans", F.col("m.kind")).select("pattern", "value", "kind").distinct()
     patterns = seeds.groupBy("pattern").agg(F.count_distinct("value").alias("seeds"), F.mode("kind", True).alias("kind")) \
@@ -157,8 +171,8 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     """
     more = stored(discovered_spans(scan(docs, id_col, text_col)), "personal-data-discovered")
     texts = docs.select(F.struct("*").alias("doc"), docs[text_col].alias("text"))
-    # Discovered spans hold a digit, so only texts with one have to meet them; the others are never shuffled.
-    numbered = F.coalesce(F.col("text").rlike("[0-9]"), F.lit(False))
+    # Discovered spans hold a digit or an @, so only texts with one have to meet them; the others are never shuffled.
+    numbered = F.coalesce(F.col("text").rlike("[0-9@]"), F.lit(False))
     met = texts.where(numbered).withColumn("text_key", text_key(F.col("text"))).join(more, "text_key", "left").drop("text_key")
     rows = met.unionByName(texts.where(~numbered), allowMissingColumns=True) \
         .select("doc", "text", _every_span(base_spans(F.col("text"))).alias("spans"))

@@ -6,7 +6,8 @@ rows and gathers all data bytes at once. Files hold documents in ascending id or
 
 A file is a row of blocks. A block starts with three 64-bit numbers (documents, ids, data bytes), followed by
 the document ids, a byte for each that marks a null id, the number of ids of each document, the control bytes
-and the data bytes. All numbers are little-endian.
+and the data bytes. All numbers are little-endian. Beside the files stand two small tables: ``ids`` names the
+token id of each rank, ``shards`` the number of ids in each file.
 """
 
 from __future__ import annotations
@@ -134,8 +135,8 @@ def read_blocks(folder: str, name: str, id_of: np.ndarray) -> Iterator[tuple[int
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, id_col: str = "doc_id",
-                 text_col: str = "text") -> tuple[DataFrame, np.ndarray]:
-    """Encode all texts and write them to ``folder``; returns the table of shards and the id of each rank.
+                 text_col: str = "text") -> None:
+    """Encode all texts and write them to ``folder``, with the tables that a reader needs.
 
     Every document ends with ``end_id``; a null text is empty. Null ids come first, and rows with one id
     stand in the order of their text's hash. The driver holds one number for each id of the vocabulary.
@@ -182,11 +183,13 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
 
     shards = max(1, round(encoded.count() / SHARD_DOCS))
     ordered = encoded.repartitionByRange(shards, "id", "place").sortWithinPartitions("id", "place")
-    return stored(ordered.select("id", "ids").mapInArrow(write, "shard long, tokens long"), "token-shards"), id_of
+    ordered.select("id", "ids").mapInArrow(write, "shard long, tokens long").write.parquet(f"{folder}/shards")
+    ranks = pa.table({"rank": np.arange(len(id_of)), "id": id_of.astype(np.int64)})
+    docs.sparkSession.createDataFrame(ranks).coalesce(1).write.parquet(f"{folder}/ids")
 
 
-def read_token_digests(shards: DataFrame, folder: str, id_of: np.ndarray) -> DataFrame:
-    """Read the files back: rows (``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``), one per document."""
+def read_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files in ``folder`` back, whichever session wrote them: rows (``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``), one per document."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, start in zip(batch["shard"].to_pylist(), batch["start"].to_pylist()):
@@ -197,6 +200,8 @@ def read_token_digests(shards: DataFrame, folder: str, id_of: np.ndarray) -> Dat
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, pa.schema([(c, pa.int64()) for c in rows[0]]))
 
+    shards = spark.read.schema("shard long, tokens long").parquet(f"{folder}/shards")
+    id_of = spark.read.schema("rank long, id long").parquet(f"{folder}/ids").orderBy("rank").toArrow()["id"].to_numpy().astype("<u4")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one small row per file
     starts = shards.select("shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))
     spread = stored(starts, "token-starts").repartitionByRange(max(1, shards.count()), "shard")
@@ -207,5 +212,5 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token files of all documents and return what they hold. TOKENIZER_DIR names the tokenizers' folder."""
     folder = run_dir(spark, "token-files")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    shards, id_of = write_tokens(read_corpus(spark, data_dir), folder, tokenizer)
-    return read_token_digests(shards, folder, id_of)
+    write_tokens(read_corpus(spark, data_dir), folder, tokenizer)
+    return read_token_digests(spark, folder)

@@ -4,6 +4,9 @@ Payloads travel as a chunk table: one row per record and chunk number. A digest
 chunk, records are written chunk after chunk, and the reader hashes a payload piece by piece. Of pages with
 equal payloads the one with the smallest id is stored as a response; the others are revisit records that name
 it and keep only the headers.
+
+Every record has an id of its own and the time of the run that wrote it. The number of its page stands in the
+field ``X-Page-ID``, that of the page it repeats in ``X-Refers-To-Page-ID``.
 """
 
 from __future__ import annotations
@@ -11,7 +14,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -75,24 +80,33 @@ def plan_records(found: DataFrame, least_bytes: int = 0) -> DataFrame:
     return rows.join(first, ["digest", "payload_bytes"], "left")
 
 
-def _head(kind: str, row: dict, block_bytes: int) -> bytes:
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{row['page_id']}>",
+def _record_id(written: str, a: int, b: int, copy: int) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{written} {a} {b} {copy}').urn}>"
+
+
+def _head(kind: str, row: dict, block_bytes: int, written: str, copy: int) -> bytes:
+    """Header lines of a record; ``copy`` numbers the records of one page, the response first."""
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Date: {written}", f"WARC-Record-ID: {_record_id(written, row['a'], row['b'], copy)}",
              f"WARC-Payload-Digest: sha1:{row['digest']}", "Content-Type: application/http; msgtype=response", f"Content-Length: {block_bytes}"]
+    if row["page_id"] is not None:
+        lines.append(f"X-Page-ID: {row['page_id']}")
     if row["url"] is not None:
         lines.append("WARC-Target-URI: " + "".join(c if c.isprintable() else "%%%02X" % ord(c) for c in row["url"]))
     if kind == "revisit":
-        lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{row['first_id']}>"]
+        lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", 
+                  f"WARC-Refers-To: {_record_id(written, row['first_a'], row['b'], 0)}"]
+        lines += [] if row["first_id"] is None else [f"X-Refers-To-Page-ID: {row['first_id']}"]
     return END.join(x.encode() for x in [*lines, "", ""])
 
 
-def write_archives(chunks: DataFrame, plan: DataFrame, folder: str) -> DataFrame:
-    """Write the records to gzipped archives in ``folder``; returns the table of ``file`` names.
+def write_archives(chunks: DataFrame, plan: DataFrame, folder: str) -> None:
+    """Write the records to gzipped archives in ``folder``, and the table ``files`` of their names beside them.
 
     The plan of a record travels as a row of its own, sorted before the record's chunks. Repeated rows of a page
     are one response and revisits of it; payloads too small to be looked up are stored for every row.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, record, done = f"pages-{TaskContext.get().partitionId():07d}.warc.gz", {}, None
+        name, record, done, copy = f"pages-{TaskContext.get().partitionId():07d}.warc.gz", {}, None, 0
         with new_file(folder, name) as out:
             def member() -> gzip.GzipFile:
                 return gzip.GzipFile(fileobj=out, mode="wb", compresslevel=1, mtime=0)
@@ -101,14 +115,15 @@ def write_archives(chunks: DataFrame, plan: DataFrame, folder: str) -> DataFrame
                 for i, row in enumerate(batch.drop_columns(["body"]).to_pylist()):
                     place = (row["a"], row["b"], row["chunk"])
                     if row["chunk"] < 0:
-                        record, http = row, b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % row["payload_bytes"]
-                        for _ in range(row["revisits"]):
+                        copy, record, http = 0, row, b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % row["payload_bytes"]
+                        for number in range(1, row["revisits"] + 1):
                             with member() as file:
-                                file.write(_head("revisit", row, len(http)) + http + 2 * END)
+                                file.write(_head("revisit", row, len(http), written, number) + http + 2 * END)
                     elif record["stored"] and (record["small"] or place != done):
                         if row["chunk"] == 0:
                             file = member()
-                            file.write(_head("response", record, len(http) + record["payload_bytes"]) + http)
+                            file.write(_head("response", record, len(http) + record["payload_bytes"], written, copy) + http)
+                            copy += 1
                         file.write(batch["body"][i].as_buffer())
                         if row["chunk"] == row["last"]:
                             file.write(2 * END)
@@ -116,14 +131,16 @@ def write_archives(chunks: DataFrame, plan: DataFrame, folder: str) -> DataFrame
                     done = place
         yield pa.RecordBatch.from_pydict({"file": [name]})
 
+    written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     small = F.col("first").isNull()
     own = small | (F.col("first.page_id").eqNullSafe(F.col("page_id")) & (F.col("first.a") == F.col("a")))
     records = plan.select("a", "b", F.lit(-1).alias("chunk"), "page_id", "url", "payload_bytes", "digest", small.alias("small"), own.alias("stored"),
-                          F.when(small, 0).otherwise(F.col("copies") - own.cast("int")).alias("revisits"), F.col("first.page_id").alias("first_id"))
+                          F.when(small, 0).otherwise(F.col("copies") - own.cast("int")).alias("revisits"), F.col("first.page_id").alias("first_id"),
+                          F.col("first.a").alias("first_a"))
     rows = chunks.select("a", "b", "chunk", "last", "body").unionByName(records, allowMissingColumns=True)
     files = max(1, round(plan.count() / FILE_RECORDS))
     ordered = rows.repartition(files, "a", "b").sortWithinPartitions("a", "b", "chunk")
-    return stored(ordered.mapInArrow(write, "file string"), "archives")
+    ordered.mapInArrow(write, "file string").write.parquet(f"{folder}/files")
 
 
 def read_archive(folder: str, name: str) -> Iterator[dict]:
@@ -149,17 +166,16 @@ def read_archive(folder: str, name: str) -> Iterator[dict]:
                     left -= len(part)
                 if base64.b32encode(sha.digest()).decode() != digest:
                     raise ValueError(f"{name}: the payload of {head['WARC-Record-ID']} doesn't match its digest")
-            yield {"page_id": _page(head["WARC-Record-ID"]), "payload_bytes": int(http["Content-Length"]), "payload_digest": digest,
-                   "record_type": head["WARC-Type"], "refers_to": _page(head.get("WARC-Refers-To"))}
+            yield {"page_id": _number(head.get("X-Page-ID")), "payload_bytes": int(http["Content-Length"]), "payload_digest": digest,
+                   "record_type": head["WARC-Type"], "refers_to": _number(head.get("X-Refers-To-Page-ID"))}
 
 
-def _page(name: str | None) -> int | None:
-    number = (name or "None").removeprefix("<urn:page:").removesuffix(">")
-    return None if number == "None" else int(number)
+def _number(text: str | None) -> int | None:
+    return None if text is None else int(text)
 
 
-def read_archives(files: DataFrame, folder: str) -> DataFrame:
-    """One row for each record of the archives."""
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each record of the archives in ``folder``, whichever session wrote them."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch["file"].to_pylist():
@@ -168,6 +184,7 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
 
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("record_type", pa.string()), ("refers_to", pa.int64())])
+    files = spark.read.schema("file string").parquet(f"{folder}/files")
     return files.repartitionByRange(max(1, files.count()), "file").mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
@@ -176,4 +193,5 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and return the records found in the archives."""
     folder, chunks = run_dir(spark, "warc"), chunked(read_corpus(spark, data_dir, "pages"))
     plan = stored(plan_records(stored(digests(chunks), "warc-digests")), "warc-plan")
-    return read_archives(write_archives(chunks, plan, folder), folder)
+    write_archives(chunks, plan, folder)
+    return read_archives(spark, folder)

@@ -1,6 +1,7 @@
 """Corpus jobs against brute-force versions on small invented texts."""
 
 import base64
+import gzip
 import hashlib
 import random
 import re
@@ -157,6 +158,18 @@ def test_patterns_discover_mistyped_numbers(spark):
     assert [(s["kind"], s["start"]) for r in found for s in r["more"]] == [("card", 9)]
 
 
+def test_patterns_discover_identifiers_of_several_words(spark):
+    # Numbers and addresses made up for the test.
+    known = [*(f"please call +1 (555) 010-99{i}0 tonight" for i in range(5)), *(f"then write jo{i}@mail.example tonight" for i in range(4))]
+    unseen = ["please call 555 010 9999, tonight", "please call (555) 010 9998 tonight", "then write jane@localhost tonight"]
+    plain = ["please call 12 people tonight", "we met in 2020 15 times", "write to @home"]
+    texts = [*known, *unseen, *plain]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0, "", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = {r["doc_id"]: r["text"] for r in pii.redact(docs).collect()}
+    assert [got[i] for i in range(9, 12)] == ["please call <phone>, tonight", "please call <phone> tonight", "then write <email> tonight"]
+    assert [got[i] for i in range(12, 15)] == plain
+
+
 def test_mix_reaches_targets(docs):
     rows = mixing.mix_sources(docs).toPandas()
     taken = rows.groupby("source_size").agg({"taken": "sum", "target": "first"})
@@ -205,9 +218,9 @@ def test_token_files_round_trip(docs, texts, tmp_path):
     import os
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    shards, id_of = token_files.write_tokens(docs, str(tmp_path), path)
+    token_files.write_tokens(docs, str(tmp_path), path)
     start, encode = 0, Tokenizer.from_file(path).encode
-    for row in token_files.read_token_digests(shards, str(tmp_path), id_of).orderBy("doc_id").collect():
+    for row in token_files.read_token_digests(docs.sparkSession.newSession(), str(tmp_path)).orderBy("doc_id").collect():
         ids = np.array([*encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids, 0], dtype="<u4")
         assert tuple(row) == (row["doc_id"], start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
@@ -217,11 +230,22 @@ def test_archives_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "CHUNK_CHARS", 10)
     pages = [(1, "u1", "é" * 25), (2, None, "é" * 25), (3, "u3", None), (3, "u3", None), (None, "u\n4", ""), (5, "u5", "x" * 10)]
     chunks = warc.chunked(spark.createDataFrame(pages, "page_id long, url string, html string"))
-    files = warc.write_archives(chunks, warc.plan_records(warc.digests(chunks)), str(tmp_path))
-    got = Counter(tuple(r) for r in warc.read_archives(files, str(tmp_path)).collect())
+    warc.write_archives(chunks, warc.plan_records(warc.digests(chunks)), str(tmp_path))
+    got = Counter(tuple(r) for r in warc.read_archives(spark.newSession(), str(tmp_path)).collect())
     digest = lambda t: base64.b32encode(hashlib.sha1(t.encode()).digest()).decode()
     assert got == Counter([(1, 50, digest("é" * 25), "response", None), (2, 50, digest("é" * 25), "revisit", 1), (3, 0, digest(""), "response", None),
                            (3, 0, digest(""), "revisit", 3), (None, 0, digest(""), "revisit", 3), (5, 10, digest("x" * 10), "response", None)])
+    heads = [line for file in tmp_path.glob("*.warc.gz") for line in gzip.decompress(file.read_bytes()).split(b"\r\n")]
+    ids, dates, named = ([x.split(b": ")[1] for x in heads if x.startswith(name)] for name in (b"WARC-Record-ID", b"WARC-Date", b"WARC-Refers-To:"))
+    assert len(set(ids)) == len(ids) == len(dates) == len(pages) and set(named) <= set(ids)
+
+
+def test_small_pages_are_stored_for_every_row(spark, tmp_path):
+    chunks = warc.chunked(spark.createDataFrame([(1, "u", "ab"), (1, "u", "ab"), (2, "u", "ab")], "page_id long, url string, html string"))
+    warc.write_archives(chunks, warc.plan_records(warc.digests(chunks), least_bytes=3), str(tmp_path))
+    assert sorted((r["page_id"], r["record_type"]) for r in warc.read_archives(spark, str(tmp_path)).collect()) == [(1, "response"), (1, "response"), (2, "response")]
+    heads = [line for file in tmp_path.glob("*.warc.gz") for line in gzip.decompress(file.read_bytes()).split(b"\r\n")]
+    assert len({x for x in heads if x.startswith(b"WARC-Record-ID")}) == 3
 
 
 def test_fingerprints_follow_edits(docs, texts):
