@@ -129,23 +129,23 @@ def cohort_lifetime_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- who will return
 
-HISTORY = ["orders", "recent_orders", "active_months", "products", "spend", "days_since", "days_known", "days_between", "age", "age_known"]
+HISTORY = ["orders", "recent_orders", "active_months", "lines", "spend", "days_since", "days_known", "days_between", "age", "age_known"]
 
 
 def buyer_history(lines: DataFrame, cutoff: Column) -> DataFrame:
     """Features of every buyer seen up to ``cutoff``, from lines up to then, and ``label``: 1 if they order again later.
 
-    Orders and products are counted by sketches (2% error), so a buyer with very many stays small."""
+    Lines are summed per order first; an order with lines of two dates counts once for each."""
     seen = F.col("event_date") <= cutoff
 
     def past(c: str) -> Column:
         return F.when(seen, F.col(c))
 
-    per = lines.groupBy("user_id").agg(
-        F.max((~seen).cast("int")).alias("label"), F.approx_count_distinct(past("order_id"), 0.02).alias("orders"),
-        F.approx_count_distinct(F.when(F.datediff(cutoff, "event_date").between(0, 59), F.col("order_id")), 0.02).alias("recent_orders"),
-        F.count_distinct(F.when(seen, month_start(F.col("event_date")))).alias("active_months"),
-        F.approx_count_distinct(past("product_id"), 0.02).alias("products"),
+    orders = lines.groupBy("user_id", "order_id", "event_date").agg(F.count("*").alias("lines"), F.sum("price").alias("price"), F.max("age").alias("age"))
+    per = orders.groupBy("user_id").agg(
+        F.max((~seen).cast("int")).alias("label"), F.count_if(seen).alias("orders"),
+        F.count_if(F.datediff(cutoff, "event_date").between(0, 59)).alias("recent_orders"),
+        F.count_distinct(F.when(seen, month_start(F.col("event_date")))).alias("active_months"), F.sum(past("lines")).alias("lines"),
         F.coalesce(F.sum(past("price")), F.lit(0)).cast("double").alias("spend"),
         F.min(past("event_date")).alias("first"), F.max(past("event_date")).alias("last"), F.max(past("age")).alias("age")).where("last is not null")
     span = F.datediff("last", "first")
