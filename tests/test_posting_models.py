@@ -190,3 +190,23 @@ def test_tuned_classifiers_score_held_out_postings(spark, sf001, features, job):
     assert {r["job_ID"] for r in out} == {r["job_ID"] for r in test}
     assert all(0.0 <= r["probability"] <= 1.0 and r["prediction"] == int(r["probability"] >= 0.3)
                for r in out)
+
+
+def test_tuning_fits_rows_packed_by_size(spark):
+    """Rows that a fold's preparation spreads over many small partitions are packed before the fits scan them."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    rows, fitted = spark.range(200).selectExpr("id AS job_ID", "CAST(id % 2 AS double) AS label", "CAST(id % 7 AS double) AS x"), []
+
+    class Recording(Pipeline):
+        def fit(self, data):
+            fitted.append(data.rdd.getNumPartitions())
+            return super().fit(data)
+
+    def make(_):
+        return Recording(stages=[VectorAssembler(inputCols=["x"], outputCol="features"), LogisticRegression(labelCol="label", maxIter=2)])
+
+    best, records = pm._cv_best(rows, [{}], make, 2, prepare=lambda some: some.repartition(60))
+    assert best == 0 and len(records) == 2
+    assert len(fitted) == 2 and max(fitted) <= 8
