@@ -28,12 +28,13 @@ def fit_ranges(train: DataFrame, probability: float = 0.9, trees: int = 50, dept
     """A saveable model that adds ``low`` and ``high`` to rows of ``model_frame``; it needs no operation times to do so.
 
     Three in five training cases fit the minutes, one in five the usual error, and one in five the reach. Each side
-    misses at most half of the allowed share. If a part has no cases, all training cases stand in for it."""
+    misses at most half of the allowed share. If a part has no cases, or fewer than a
+    forest needs for the number of codes, all training cases stand in for it."""
     part, error = hash_fold("CASEID", 5), F.col("OPTIME") - F.col("middle")
 
-    def chosen(rows: DataFrame, condition: Column) -> DataFrame:
+    def chosen(rows: DataFrame, condition: Column, least: int = 1) -> DataFrame:
         some = rows.where(condition)
-        return rows if some.isEmpty() else some
+        return rows if some.count() < least else some
 
     indexer = StringIndexer(inputCols=MODEL_ONE_HOT, outputCols=[f"{c}_idx" for c in MODEL_ONE_HOT], handleInvalid="keep", stringOrderType="alphabetAsc")
     features = Pipeline(stages=[indexer, VectorAssembler(inputCols=[*MODEL_NUMERIC, *indexer.getOutputCols()], outputCol="features",
@@ -45,9 +46,9 @@ def fit_ranges(train: DataFrame, probability: float = 0.9, trees: int = 50, dept
         return RandomForestRegressor(labelCol=label, predictionCol=prediction, numTrees=trees, maxDepth=depth, minInstancesPerNode=5,
                                      maxBins=max(32, levels + 1), seed=42)
 
-    middle = forest("OPTIME", "middle").fit(chosen(rows, part < 3))
+    middle = forest("OPTIME", "middle").fit(chosen(rows, part < 3, levels + 1))
     rest = middle.transform(rows)
-    usual = forest("error", "usual_error").fit(chosen(rest, part == 3).withColumn("error", F.abs(error)))
+    usual = forest("error", "usual_error").fit(chosen(rest, part == 3, levels + 1).withColumn("error", F.abs(error)))
     reach = chosen(usual.transform(rest), part == 4).select((error / F.greatest("usual_error", F.lit(LEAST_ERROR))).alias("reach")).transform(materialize)
     n = reach.count()
     miss = math.floor((n + 1) * (1 - probability) / 2)
