@@ -20,6 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,9 +33,11 @@ from bizlens.session import run_dir
 #: encoded in pieces cut at spaces; those with such a run are only cut before a single space and a letter or digit.
 SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
 WORD_START = re.compile(r" (?=[^\W_])")
-CACHED_PIECES = 500_000
+#: Marks at the end of a word are tokens of their own, so that a word is encoded once whatever marks follow it.
+MARKS, LAST_LATIN = '.,;:!?)#$%&*|<>"', "\u024f"
+CACHED_PIECES = 400_000
 PIECES_AT_ONCE = 20_000
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 1000
 BLOCK_IDS = 1 << 18
 SHARD_DOCS = 4000
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -43,15 +46,19 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 class PieceIds(dict):
     """Token ids of text pieces as little-endian numbers of ``dtype``, kept while a worker lives.
 
-    A key is the text of a piece without the space before it. The tokenizer must be a byte-level one.
+    A key is the text of a piece without the space before it. The tokenizer must be a byte-level one. When
+    ``CACHED_PIECES`` are held they become the ``older`` ones, of which those that still occur are taken over.
     """
 
     def __init__(self, path: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        cut = self.tokenizer.pre_tokenizer
+        self.marks = MARKS if cut and len(cut.pre_tokenize_str("a.")) == 2 else ""
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         vocabulary, added = self.tokenizer.get_vocab(), self.tokenizer.get_added_tokens_decoder()
         #: Bytes of text behind each id: byte-level tokens are written with one character for each byte.
@@ -77,17 +84,37 @@ class PieceIds(dict):
             start = end
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        pieces = [WORD_START.split(t) if SPACE_RUN.search(t) else t.split(" ") for t in (t or "" for t in texts)]
-        starts = self.ids([text.pop(0) for text in pieces])
+        """Token ids of each text. Python sees every different piece once; Arrow splits the texts and joins the ids."""
+        texts = [t or "" for t in texts]
+        if any(map(SPACE_RUN.search, texts)):
+            pieces = pa.array([WORD_START.split(t) if SPACE_RUN.search(t) else t.split(" ") for t in texts], pa.list_(pa.large_string()))
+        else:
+            pieces = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        bounds, places = pieces.offsets.to_numpy(), pieces.flatten().dictionary_encode()
+        found, places = places.dictionary.to_numpy(zero_copy_only=False).tolist(), places.indices
+        self.learn(found)
+        ids = pa.array(map(self.__getitem__, found), pa.large_binary()).take(places)
+        ends, data = np.frombuffer(ids.buffers()[1], dtype=np.int64), memoryview(ids.buffers()[2])
+        starts = self.ids([found[i] for i in places.to_numpy()[bounds[:-1]]])
+        return [start + data[i:j] for start, i, j in zip(starts, ends[bounds[:-1] + 1].tolist(), ends[bounds[1:]].tolist())]
+
+    def learn(self, pieces: list[str]) -> None:
         if len(self) > CACHED_PIECES:
+            self.older = dict(self)
             self.clear()
-        new = set().union(*pieces) - self.keys()
+        new = {p for p in pieces if p not in self}
+        known = {p: self.older[p] for p in new if p in self.older}
+        self.update(known)
+        new.difference_update(known)
         spaced = [p for p in new if not p or p[0].isspace()]
         self.update(zip(spaced, self.ids([" " + p for p in spaced])))
-        new = list(new.difference(spaced))
+        stems = {p: stem for p in new.difference(spaced) if (stem := p.rstrip(self.marks)) != p and stem[-1:].isalpha() and stem[-1] <= LAST_LATIN}
+        new = [p for p in new.difference(spaced, stems).union(stems.values()) if p not in self]
         for i in range(0, len(new), PIECES_AT_ONCE):
             self.add(new[i:i + PIECES_AT_ONCE])
-        return [start + b"".join(map(self.__getitem__, text)) for start, text in zip(starts, pieces)]
+        marks = {p[len(stem):] for p, stem in stems.items()}
+        marks = dict(zip(marks, self.ids(list(marks))))
+        self.update({p: self[stem] + marks[p[len(stem):]] for p, stem in stems.items()})
 
 
 @cache
@@ -152,10 +179,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for x in batch["ids"]:
-                found = np.bincount(np.frombuffer(x.as_py(), dtype=dtype), minlength=len(total))
-                found[:len(total)] += total
-                total = found
+            found = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), dtype=dtype), minlength=len(total))
+            found[:len(total)] += total
+            total = found
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "uses"])
 

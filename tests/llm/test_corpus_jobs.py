@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -214,8 +215,25 @@ def test_rank_coding_round_trip():
         assert token_files.unpack_ranks(*token_files.pack_ranks(ranks[:n]), n).tolist() == ranks[:n].tolist()
 
 
+def test_pieces_are_encoded_once_and_as_in_whole_texts(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    monkeypatch.setattr(token_files, "CACHED_PIECES", 50)
+    pieces, encoded = token_files.PieceIds(path), []
+    add = pieces.add
+    monkeypatch.setattr(pieces, "add", lambda new: (encoded.extend(new), add(new)))
+    for i in range(20):
+        pieces.encode([f"the river, the river. {' '.join(f'w{i}x{j}' for j in range(30))}"])
+    assert encoded.count("river") == 1 and "river," not in encoded
+
+    rng, plain = np.random.default_rng(5), Tokenizer.from_file(path)
+    parts = np.array([" ", " ", "a", "it's", "né", "字", "7", ".", ",", "'", "?!", "#", "\n", "\u0301", "Q"])  # random text made up for the test
+    texts = ["".join(rng.choice(parts, 12)) for _ in range(5000)]
+    assert pieces.encode(texts) == [np.array(x.ids, dtype=pieces.dtype).tobytes() for x in plain.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_token_files_round_trip(docs, texts, tmp_path):
-    import os
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_tokens(docs, str(tmp_path), path)
