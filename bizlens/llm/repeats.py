@@ -7,7 +7,8 @@ so equal strings get equal ranks in any task, and a position leaves as soon as i
 Sorting every byte position would move many times the corpus. Of the 50-byte strings within each 200-byte
 window, only the one with the smallest hash is therefore ranked. Equal windows agree on it, so no repeat is
 missed. Neighbouring windows that share it form a block, and a block that occurs whole elsewhere is settled at
-once. Only blocks that share their smallest string but differ around it are compared window by window.
+once. Blocks that share their smallest string but differ around it are compared by groups of windows, and window
+by window only where such groups differ in part.
 """
 
 from __future__ import annotations
@@ -17,14 +18,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.llm.corpus import read_corpus, stored
 
 LENGTH = 200
 PREFIX = 50
-HALF = (LENGTH - PREFIX) // 2
+#: Windows that are compared at once before they are compared one by one.
+GROUP = 10
+#: Up to this number of hashes (8 bytes each) are sent to every executor; more are joined by a shuffle.
+MOST_SENT = 4_000_000
 _random = np.random.default_rng(7)
 BYTE_VALUES = _random.integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
@@ -100,6 +104,17 @@ def _bytes_of(texts: pa.Array) -> Iterator[np.ndarray]:
     return (np.frombuffer(t.as_buffer(), dtype=np.uint8) for t in texts)
 
 
+def _row_name(a: Column, b: Column, doc_id: Column) -> Column:
+    return F.xxhash64(a, b, doc_id).alias("name")
+
+
+def texts_named(rows: DataFrame, compared: DataFrame) -> DataFrame:
+    """The ``rows`` that the ``compared`` blocks are read from, so that no other text is shuffled."""
+    names = compared.select(_row_name(*(F.col(f"at.{c}") for c in ("a", "b", "id")))).distinct()
+    names = F.broadcast(names) if names.count() <= MOST_SENT else names
+    return rows.join(names, _row_name(rows["a"], rows["b"], rows["id"]) == names["name"], "left_semi")
+
+
 def _with_texts(rows: DataFrame, compared: DataFrame, *more: str) -> DataFrame:
     """Texts with the ``compared`` blocks (``rank``, ``whole``, ``at``) to read from them.
 
@@ -116,38 +131,46 @@ def _block_rows(block: dict, starts: np.ndarray, **more: np.ndarray) -> pa.Recor
     return pa.RecordBatch.from_pydict(keys | {"from": pa.array(starts.astype(np.int32))} | {c: pa.array(v) for c, v in more.items()})
 
 
-def possible_windows(rows: DataFrame, compared: DataFrame) -> DataFrame:
-    """The ``compared`` blocks with ``ranges`` of windows outside which none occurs twice.
+def window_groups(rows: DataFrame, compared: DataFrame) -> DataFrame:
+    """Windows of the ``compared`` blocks (``rank``, ``whole``, ``at``, ``single``) in groups of up to ten neighbours.
 
-    Equal windows also agree on the 75 bytes before or after their smallest string, so only windows around a
-    string that recurs with these are possible.
+    Rows (``rank``, ``whole``, ``single``, ``from``, ``to``, ``core``, ``full``). Groups are counted from the first smallest
+    string within a window, so equal windows are in groups with the same ``core``, the hash of the bytes that all
+    windows of a whole group share. Groups with the same ``full`` hash have the same windows.
     """
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, asked in zip(_bytes_of(batch["text"]), batch["wanted"].to_pylist()):
                 for x in asked:
                     sums = _sums(data[x["start"]:x["start"] + x["windows"] + LENGTH - 1])
                     at = np.arange(len(sums) - PREFIX)
                     at = np.flatnonzero(_hashes(sums, at, at + PREFIX).view(np.int64) == x["rank"])
-                    before, after = at[at >= HALF] - HALF, at[at + PREFIX + HALF < len(sums)]
-                    strings = np.r_[before, after]
-                    yield _block_rows(x, np.r_[before - HALF, after - HALF], string=_hashes(sums, strings, strings + PREFIX + HALF).view(np.int64))
+                    windows = np.arange(x["windows"])
+                    string = at[np.searchsorted(at, windows)]
+                    last = string - (string - windows) // GROUP * GROUP
+                    first = np.flatnonzero(np.diff(last, prepend=-1) | np.diff(string, prepend=-1))
+                    to, last = np.r_[first[1:], len(windows)] - 1, last[first]
+                    away = (string[first] - last).astype(np.uint64)
+                    core = _hashes(sums, last, last - GROUP + 1 + LENGTH) ^ away * np.uint64(BASE)
+                    full = _hashes(sums, first, to + LENGTH) ^ (last - first).astype(np.uint64) * np.uint64(BASE)
+                    yield _block_rows(x, first, single=np.full(len(first), x["single"]), to=to.astype(np.int32),
+                                      core=core.view(np.int64), full=full.view(np.int64))
 
-    found = stored(_with_texts(rows, compared).mapInArrow(extend, "rank long, whole long, from int, string long"), "repeat-strings")
-    again = found.groupBy("rank", "string").agg(F.count("*").alias("n")).where("n > 1").select("rank", "string")
-    ranges = found.join(again, ["rank", "string"], "left_semi").groupBy("rank", "whole").agg(F.collect_set("from").alias("ranges"))
-    return compared.join(ranges, ["rank", "whole"])
+    return _with_texts(rows, compared, "single").mapInArrow(
+        gather, "rank long, whole long, from int, single boolean, to int, core long, full long")
 
 
-def block_windows(rows: DataFrame, compared: DataFrame) -> DataFrame:
-    """Windows of the ``compared`` blocks (``rank``, ``whole``, ``at``, ``ranges``): (``rank``, ``whole``, ``from``, ``window``)."""
+def block_windows(rows: DataFrame, compared: DataFrame, width: int = LENGTH) -> DataFrame:
+    """Windows of the ``compared`` blocks (``rank``, ``whole``, ``at``, ``ranges``): (``rank``, ``whole``, ``from``, ``window``).
+
+    ``ranges`` are the first places of runs of ``width`` windows; others are left out."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, asked in zip(_bytes_of(batch["text"]), batch["wanted"].to_pylist()):
                 for x in asked:
                     possible = np.zeros(x["windows"], dtype=bool)
                     for first in x["ranges"]:
-                        possible[max(0, first):max(0, first + HALF + 1)] = True
+                        possible[max(0, first):max(0, first + width)] = True
                     at = np.flatnonzero(possible)
                     sums = _sums(data[x["start"]:x["start"] + x["windows"] + LENGTH - 1])
                     yield _block_rows(x, at, window=_hashes(sums, at, at + LENGTH).view(np.int64))
@@ -155,12 +178,26 @@ def block_windows(rows: DataFrame, compared: DataFrame) -> DataFrame:
     return _with_texts(rows, compared, "ranges").mapInArrow(cut, "rank long, whole long, from int, window long")
 
 
-def repeated_runs(windows: DataFrame) -> DataFrame:
-    """Runs of bytes (``rank``, ``whole``, ``from``, ``to``) covered by ``windows`` that occur at two places."""
+def repeated_runs(rows: DataFrame, compared: DataFrame) -> DataFrame:
+    """Runs of bytes (``rank``, ``whole``, ``from``, ``to``) of the ``compared`` blocks that are covered by repeated windows.
+
+    Groups of windows that occur whole at two places are repeated, and those whose core occurs once are not. Only groups
+    that share a core but differ around it are compared window by window, one of each kind.
+    """
+    groups = stored(window_groups(rows, compared), "repeat-groups")
+    kinds = groups.groupBy("rank", "core", "full").agg(F.count("*").alias("n"), F.min(F.struct("whole", "from")).alias("one"))
+    mixed = kinds.groupBy("rank", "core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("rank", "core")
+    ranges = kinds.join(mixed, ["rank", "core"], "left_semi").groupBy("rank", F.col("one.whole").alias("whole")) \
+        .agg(F.collect_set("one.from").alias("ranges"))
+    windows = stored(block_windows(rows, compared.join(ranges, ["rank", "whole"]), GROUP), "repeat-windows")
     again = windows.groupBy("rank", "window").agg(F.count("*").alias("n")).where("n > 1").select("rank", "window")
-    place = F.dense_rank().over(Window.partitionBy("rank", "whole").orderBy("from"))
-    return windows.join(again, ["rank", "window"], "left_semi").withColumn("run", F.col("from") - place) \
-        .groupBy("rank", "whole", "run").agg(F.min("from").alias("from"), (F.max("from") + LENGTH).alias("to")).drop("run")
+    pieces = windows.join(again, ["rank", "window"], "left_semi").select("rank", "whole", "from", F.col("from").alias("to")).union(
+        groups.where("single").join(kinds.where("n > 1"), ["rank", "core", "full"], "left_semi").select("rank", "whole", "from", "to"))
+    block = Window.partitionBy("rank", "whole").orderBy("from", "to")
+    before = F.max("to").over(block.rowsBetween(Window.unboundedPreceding, -1))
+    return pieces.withColumn("apart", F.when(F.col("from") <= before + 1, 0).otherwise(1)) \
+        .withColumn("run", F.sum("apart").over(block.rowsBetween(Window.unboundedPreceding, 0))) \
+        .groupBy("rank", "whole", "run").agg(F.min("from").alias("from"), (F.max("to") + LENGTH).alias("to")).drop("run")
 
 
 def repeated_spans(rows: DataFrame) -> DataFrame:
@@ -181,9 +218,11 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
         .where("n > 1 or again").select("rank", (F.col("again") | (F.col("low") < F.col("high"))).alias("open"))
     left = stored(ranked.drop("again").join(shared, "rank"), "repeat-candidates")
 
-    distinct = left.groupBy("rank", "whole", "open").agg(F.count("*").alias("n"), F.min(F.struct("a", "b", "id", "start", "windows")).alias("at"))
-    settled = distinct.where("n > 1").select("rank", "whole", F.lit(0).alias("from"), (F.col("at.windows") + LENGTH - 1).alias("to"))
-    repeated = settled.union(repeated_runs(block_windows(rows, possible_windows(rows, distinct.where("open")))))
+    found = stored(left.groupBy("rank", "whole", "open").agg(
+        F.count("*").alias("n"), F.min(F.struct("a", "b", "id", "start", "windows")).alias("at")), "repeat-blocks")
+    settled = found.where("n > 1").select("rank", "whole", F.lit(0).alias("from"), (F.col("at.windows") + LENGTH - 1).alias("to"))
+    compared = found.where("open").select("rank", "whole", "at", (F.col("n") == 1).alias("single"))
+    repeated = settled.union(repeated_runs(texts_named(rows, compared), compared))
     spans = left.select("a", "b", "start", "rank", "whole").distinct().join(repeated, ["rank", "whole"]).select(
         "a", "b", F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")).alias("span"))
     return spans.groupBy("a", "b").agg(F.sort_array(F.collect_set("span")).alias("spans"))

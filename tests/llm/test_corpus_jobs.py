@@ -92,6 +92,27 @@ def test_copies_add_no_windows_to_compare(spark):
     assert repeats.block_windows(rows, block).count() == 30
 
 
+def test_near_copies_are_compared_by_groups_of_windows(spark, monkeypatch):
+    rng, compared, cut = random.Random(8), [], repeats.block_windows
+    words = sentence(rng, 150).split()
+    # Near copies made up for the test: up to three words of one text are changed.
+    data = [" ".join(f"other{i}" if j in changed else w for j, w in enumerate(words)).encode()
+            for i in range(12) for changed in [rng.sample(range(150), 1 + i % 3)]]
+
+    def counted(*args):
+        compared.append(cut(*args))
+        return compared[-1]
+
+    monkeypatch.setattr(repeats, "block_windows", counted)
+    docs = spark.createDataFrame([(i, d.decode()) for i, d in enumerate(data)], "doc_id long, text string")
+    got = {r["id"]: r["kept"] for r in repeats.without_repeats(docs).collect()}
+    seen = Counter(d[i:i + 200] for d in data for i in range(len(d) - 199))
+    for i, d in enumerate(data):
+        repeated = {k for j in range(len(d) - 199) if seen[d[j:j + 200]] > 1 for k in range(j, j + 200)}
+        assert bytes(got[i]) == bytes(b for k, b in enumerate(d) if k not in repeated)
+    assert 0 < sum(df.count() for df in compared) < 1000
+
+
 def test_measures_match_plain_python(docs, texts):
     for row in quality.text_measures(docs, keep=("doc_id",)).collect():
         text = texts[row["doc_id"]] or ""
