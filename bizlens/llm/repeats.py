@@ -33,6 +33,7 @@ _random = np.random.default_rng(7)
 BYTE_VALUES = _random.integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
 STEP = 1 << 20
+ROWS_AT_ONCE = 10_000
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -131,6 +132,19 @@ def _block_rows(block: dict, starts: np.ndarray, **more: np.ndarray) -> pa.Recor
     return pa.RecordBatch.from_pydict(keys | {"from": pa.array(starts.astype(np.int32))} | {c: pa.array(v) for c, v in more.items()})
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches, as a block has only a few rows."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= ROWS_AT_ONCE:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, count = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def window_groups(rows: DataFrame, compared: DataFrame) -> DataFrame:
     """Windows of the ``compared`` blocks (``rank``, ``whole``, ``at``, ``single``) in groups of up to ten neighbours.
 
@@ -157,7 +171,7 @@ def window_groups(rows: DataFrame, compared: DataFrame) -> DataFrame:
                                       core=core.view(np.int64), full=full.view(np.int64))
 
     return _with_texts(rows, compared, "single").mapInArrow(
-        gather, "rank long, whole long, from int, single boolean, to int, core long, full long")
+        lambda batches: _joined(gather(batches)), "rank long, whole long, from int, single boolean, to int, core long, full long")
 
 
 def block_windows(rows: DataFrame, compared: DataFrame, width: int = LENGTH) -> DataFrame:
@@ -175,7 +189,8 @@ def block_windows(rows: DataFrame, compared: DataFrame, width: int = LENGTH) ->
                     sums = _sums(data[x["start"]:x["start"] + x["windows"] + LENGTH - 1])
                     yield _block_rows(x, at, window=_hashes(sums, at, at + LENGTH).view(np.int64))
 
-    return _with_texts(rows, compared, "ranges").mapInArrow(cut, "rank long, whole long, from int, window long")
+    return _with_texts(rows, compared, "ranges").mapInArrow(
+        lambda batches: _joined(cut(batches)), "rank long, whole long, from int, window long")
 
 
 def repeated_runs(rows: DataFrame, compared: DataFrame) -> DataFrame:
@@ -222,10 +237,11 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min(F.struct("a", "b", "id", "start", "windows")).alias("at")), "repeat-blocks")
     settled = found.where("n > 1").select("rank", "whole", F.lit(0).alias("from"), (F.col("at.windows") + LENGTH - 1).alias("to"))
     compared = found.where("open").select("rank", "whole", "at", (F.col("n") == 1).alias("single"))
-    repeated = settled.union(repeated_runs(texts_named(rows, compared), compared))
+    # Stored in between, so that the shuffles behind each step can be deleted before the next one.
+    repeated = stored(settled.union(repeated_runs(texts_named(rows, compared), compared)), "repeat-runs")
     spans = left.select("a", "b", "start", "rank", "whole").distinct().join(repeated, ["rank", "whole"]).select(
         "a", "b", F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")).alias("span"))
-    return spans.groupBy("a", "b").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    return stored(spans.groupBy("a", "b").agg(F.sort_array(F.collect_set("span")).alias("spans")), "repeat-spans")
 
 
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
