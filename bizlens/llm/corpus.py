@@ -81,13 +81,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours to its smallest one, then every node hands all its smaller neighbours to the
     smallest. The links become stars around the roots after a number of rounds that grows
     with the logarithm of the longest chain. A node with very many links is never gathered:
-    only its minimum is aggregated and joined back.
+    only its minimum is aggregated and joined back. Up to ``LINKS_AT_ONCE`` links need no such
+    rounds, as one task can settle them.
     """
     pairs = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     pairs, before = materialize(pairs.distinct().mapInArrow(bundled, "a long, b long").distinct()), None
     while True:
         state = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state[0] == 0 or state == before:
+        few = state[0] <= LINKS_AT_ONCE
+        if few:
+            pairs = materialize(pairs.coalesce(1).mapInArrow(bundled, "a long, b long"))
+        if few or state == before:
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
                 pairs.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
         before = state

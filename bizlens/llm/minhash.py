@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import repeat
+from functools import reduce
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from bizlens.llm.corpus import connected_components, read_corpus, stored
 
 PLACES = 128
 SHINGLE_WORDS = 5
+#: What ends a word.
+SPACES = " \t\n\r\v\f"
 HASHES_AT_ONCE = 1024
 PART_DOCS = 500
 MOST_PARTS = 4096
@@ -45,11 +48,13 @@ _random = np.random.default_rng(42)
 FACTORS = _random.integers(1 << 63, size=PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _random.integers(1 << 63, size=PLACES, dtype=np.uint64)
 WORD_FACTORS = _random.integers(1 << 63, size=SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Kept between texts, as fresh memory for every block of shingles takes longer than the hashing itself.
+_values = np.empty((HASHES_AT_ONCE, PLACES), dtype=np.uint64)
+HIGHEST = np.full(PLACES, np.iinfo(np.uint64).max)
 
 
-def shingle_hashes(text: str) -> np.ndarray:
-    """Hashes of all runs of five words; a shorter text is one run, a text without words has none."""
-    words = text.encode("utf-8", "surrogatepass").split()
+def run_hashes(words: list[bytes]) -> np.ndarray:
+    """Hashes of all runs of five words; fewer words are one run, no words give none."""
     hashes = np.fromiter(map(xxh64_intdigest, words, repeat(42)), dtype=np.uint64, count=len(words))
     count = max(1, len(hashes) - SHINGLE_WORDS + 1) if len(hashes) else 0
     total = np.zeros(count, dtype=np.uint64)
@@ -58,12 +63,50 @@ def shingle_hashes(text: str) -> np.ndarray:
     return total ^ total >> np.uint64(29)
 
 
+def words_of(text: str) -> list[bytes]:
+    return text.encode("utf-8", "surrogatepass").split()
+
+
+def shingle_hashes(text: str) -> np.ndarray:
+    """Hashes of the text's shingles, in their order."""
+    return run_hashes(words_of(text))
+
+
+def lowest(hashes: np.ndarray, places: int = PLACES) -> np.ndarray:
+    """The smallest value of shingles under each of the first ``places`` hash functions, in 64 bits."""
+    low = HIGHEST[:places]
+    for i in range(0, len(hashes), HASHES_AT_ONCE):
+        part = hashes[i:i + HASHES_AT_ONCE, None]
+        values = np.multiply(part, FACTORS[:places], out=_values[:len(part), :places])
+        values += SHIFTS[:places]
+        low = np.minimum(low, values.min(axis=0))
+    return low
+
+
+def lowest_in(hashes: np.ndarray, ranges: list[tuple[int, int]]) -> list[np.ndarray]:
+    """``lowest`` for several ranges of a text's shingles, which may overlap; no shingle is hashed twice."""
+    cuts = sorted({min(max(cut, 0), len(hashes)) for cut in chain((0, len(hashes)), *ranges)})
+    parts = [(start, end, lowest(hashes[start:end])) for start, end in pairwise(cuts)]
+    return [reduce(np.minimum, (low for start, end, low in parts if first <= start and end <= last), HIGHEST) for first, last in ranges]
+
+
+def upper_bits(low: np.ndarray) -> np.ndarray:
+    return (low >> np.uint64(32)).astype(">u4")
+
+
 def signature(text: str, places: int = PLACES) -> np.ndarray:
     """The smallest value of the text's shingles under each of the first ``places`` hash functions."""
-    hashes, lowest = shingle_hashes(text), np.full(places, np.iinfo(np.uint64).max)
-    for i in range(0, len(hashes), HASHES_AT_ONCE):
-        np.minimum(lowest, (hashes[i:i + HASHES_AT_ONCE, None] * FACTORS[:places] + SHIFTS[:places]).min(axis=0), out=lowest)
-    return (lowest >> np.uint64(32)).astype(">u4")
+    return upper_bits(lowest(shingle_hashes(text), places))
+
+
+def seam_hashes(head: list[bytes], tail: list[bytes], touching: bool) -> np.ndarray:
+    """Hashes of the shingles of a text made of the start of one text and the start of another, except for the first
+    ``len(head) - 5`` of the one and those from the second to the ``len(tail) - 5``th of the other.
+
+    The last word of either part may be cut off. ``touching`` parts have no space between them. Both have six words or more."""
+    n = SHINGLE_WORDS
+    middle = [*head[-n:-1], head[-1] + tail[0], *tail[1:n]] if touching else head[-n:] + tail[:n]
+    return np.concatenate([run_hashes(middle), run_hashes(tail[-n:])])
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -249,17 +292,27 @@ def fingerprint_changes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 if text is None:
                     component = group
                     continue
-                own = signature(text)
+                head = text[:len(text) - len(text) // 2]
+                head_words, tail = words_of(head), text[:last["n_chars"] // 2] if last else ""
+                tail_words = words_of(tail)
+                # Shingles that an edited text shares with its two sources are hashed once for both.
+                whole, kept, lent = lowest_in(shingle_hashes(text), [
+                    (0, len(text)), (0, len(head_words) - SHINGLE_WORDS), (1, len(tail_words) - SHINGLE_WORDS)])
+                own = upper_bits(whole)
                 if last:
-                    half = len(last[1]) // 2
-                    edited = last[1][:len(last[1]) - half] + text[:half]
-                    changed = signature(edited)
+                    edited = last["head"] + tail
+                    if min(len(last["words"]), len(tail_words)) > SHINGLE_WORDS:
+                        touching = not (last["head"][-1] in SPACES or tail[0] in SPACES)
+                        seam = lowest(seam_hashes(last["words"], tail_words, touching))
+                        changed = upper_bits(reduce(np.minimum, (last["kept"], seam, lent)))
+                    else:
+                        changed = signature(edited)
                     rows.append({
-                        "doc_id": last[0], "n_chars": len(last[1]), "edited_sha256": hashlib.sha256(edited.encode()).hexdigest(),
-                        "fingerprint": last[2].tobytes().hex(), "edited_fingerprint": changed.tobytes().hex(),
-                        "near_edited": likeness(last[2], changed), "near_next": likeness(last[2], own),
-                        "component_id": last[3]})
-                last = (doc_id, text, own, component)
+                        "doc_id": last["id"], "n_chars": last["n_chars"], "edited_sha256": hashlib.sha256(edited.encode()).hexdigest(),
+                        "fingerprint": last["own"].tobytes().hex(), "edited_fingerprint": changed.tobytes().hex(),
+                        "near_edited": likeness(last["own"], changed), "near_next": likeness(last["own"], own),
+                        "component_id": last["component"]})
+                last = {"id": doc_id, "n_chars": len(text), "head": head, "words": head_words, "kept": kept, "own": own, "component": component}
                 if extra:
                     break
             if rows:

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bizlens.llm import (minhash, mixing, packing, pii, quality, repeats, simhash, token_files,
+from bizlens.llm import (corpus, minhash, mixing, packing, pii, quality, repeats, simhash, token_files,
                          toxicity, warc)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, fingerprint string, id int"
@@ -295,6 +295,37 @@ def test_fingerprints_follow_edits(docs, texts):
     assert rows[0]["near_next"] == 1 and rows[0]["fingerprint"] == rows[1]["fingerprint"] and rows[1]["near_next"] > 0.8
 
 
+def test_edited_fingerprints_match_the_edited_texts(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choice("ab é\n  ") for _ in range(rng.choice([0, 1, 5, 20, 60, 90, 200, 3000]))) for _ in range(400)]
+    rows = {r["doc_id"]: r for r in minhash.fingerprint_changes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        edited = text[:len(text) - len(text) // 2] + texts[(i + 1) % len(texts)][:len(text) // 2]
+        assert rows[i]["fingerprint"] == minhash.signature(text).tobytes().hex()
+        assert rows[i]["edited_fingerprint"] == minhash.signature(edited).tobytes().hex()
+
+
+def test_overlapping_ranges_hash_each_shingle_once(monkeypatch):
+    hashes, seen, lowest = minhash.shingle_hashes(" ".join(map(str, range(3000)))), [], minhash.lowest
+    monkeypatch.setattr(minhash, "lowest", lambda part: seen.append(len(part)) or lowest(part))
+    ranges = [(0, len(hashes)), (0, 1500), (1, 2000), (1, -4)]
+    found = minhash.lowest_in(hashes, ranges)
+    assert sum(seen) == len(hashes)
+    assert all(np.array_equal(low, lowest(hashes[a:max(b, 0)])) for low, (a, b) in zip(found, ranges))
+
+
+def test_few_links_are_settled_without_rounds(spark, monkeypatch):
+    links = spark.range(60, numPartitions=6).selectExpr("(id * 7) % 60 AS a", "(id * 7) % 60 + 1 AS b").where("a % 20 < 19").repartition(6)
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for most in (corpus.LINKS_AT_ONCE, 3):
+        monkeypatch.setattr(corpus, "LINKS_AT_ONCE", most)
+        spark.sparkContext.setJobGroup(f"links-{most}", "components")
+        found = {r["node"]: r["root"] for r in corpus.connected_components(links).collect()}
+        jobs.append(len(tracker.getJobIdsForGroup(f"links-{most}")))
+        assert found == {i: i - i % 20 for i in range(60)}
+    assert jobs[0] < jobs[1]
+
+
 def test_near_duplicates_match_all_pairs(spark, docs, texts):
     def sets(text):
         words = (text or "").split()
